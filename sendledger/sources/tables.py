@@ -1,0 +1,26 @@
+"""Tables that lie side by side in a data folder, one ``<name>.parquet`` each."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sendledger.sources.filesystem import literal_path
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table of a data folder."""
+    return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Pick and cast the schema's columns by name. Those that the rows lack are null."""
+    present = set(rows.columns)
+    values = [F.col(field.name) if field.name in present else F.lit(None) for field in schema]
+    return rows.select(
+        *(value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema))
+    )
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer can drop from joins and unions."""
+    return conform(spark.range(0), schema).where(F.lit(False))
