@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendledger.functions.delimited import BYTE_ORDER_MARK, null_if_marker, split_fields
-from sendledger.functions.values import or_zero
+from sendledger.functions.values import kind_of, or_zero
 from sendledger.operators.ordering import earlier_rows
 from sendledger.schema import HEADER_NAMES, REPORT_COLUMNS
 from sendledger.sources.inbox import BLOCK_KEY, Inbox
