@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 
 # Day/month/year hour:minute. The second branch swallows any other text, which then fails the cast.
 _REPORT_TIME = r"(?s)^(?:(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d?)\z|.*)"
+_PADDED_REPORT_TIME = r"^\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d\z"
 
 
 def parse_report_time(text: Column) -> Column:
     """A day-first time such as ``03/06/2024 18:30`` or ``8/2/2013 8:5``; else null."""
-    return F.regexp_replace(text, _REPORT_TIME, "$3-$2-$1 $4").try_cast("timestamp_ntz")
+    # Most times are padded, and slicing those costs a third of rewriting them by pattern.
+    date = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    return (
+        F.when(text.rlike(_PADDED_REPORT_TIME), F.concat(date, text.substr(11, 6)))
+        .when(text.contains("/"), F.regexp_replace(text, _REPORT_TIME, "$3-$2-$1 $4"))
+        .try_cast("timestamp_ntz")
+    )
 
 
 def time_literal(moment: datetime) -> Column:

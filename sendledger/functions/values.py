@@ -43,12 +43,16 @@ def parse_decimal(text: Column) -> Column:
 
 def kind_of(text: Column) -> Column:
     """The narrowest ``Kind`` that fits the text, or null for null."""
-    number = F.when(parse_integer(text).isNotNull(), Kind.INTEGER).otherwise(Kind.DECIMAL)
-    is_boolean = (F.octet_length(text) <= len("false")) & F.lower(text).isin("true", "false")
+    size = F.octet_length(text)
+    is_boolean = (size <= len("false")) & F.lower(text).isin("true", "false")
+    # Nearly all fields are one character, a word or a date, and are settled without a pattern.
     return (
-        F.when(text.rlike(DECIMAL_PATTERN), number)
-        .when(is_boolean, Kind.BOOLEAN)
-        .when(text.isNotNull(), Kind.TEXT)
+        F.when(text.isNull(), None)
+        .when(size == 1, F.when(text.between("0", "9"), Kind.INTEGER).otherwise(Kind.TEXT))
+        .when(text >= "A", F.when(is_boolean, Kind.BOOLEAN).otherwise(Kind.TEXT))
+        .when(text.contains("/") | ~text.rlike(DECIMAL_PATTERN), Kind.TEXT)
+        .when(parse_integer(text).isNotNull(), Kind.INTEGER)
+        .otherwise(Kind.DECIMAL)
         .cast("tinyint")
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendledger.functions.values import Kind, or_zero
-from sendledger.operators.parsing import ParsedReports
+from sendledger.operators.parsing import ParsedReports, agreed_header
 from sendledger.schema import DECIMAL, HEADER_NAMES, INTEGER, REPORT_FIELDS
 
 # The type that each agreed position must show. Times are written as text, hence "object".
@@ -33,7 +33,7 @@ def check_files(
     name, so their order only matters with ``check_order``.
     """
     header = F.col("header")
-    missing = F.array_except(F.lit(list(HEADER_NAMES)), header)
+    missing = F.array_except(agreed_header(), header)
     details = {
         "empty_file": F.when(header.isNull(), ""),
         "long_row": F.col("long_row"),
@@ -81,7 +81,7 @@ def misplaced_columns(checked_files: DataFrame) -> DataFrame:
 def header_variants(reports: ParsedReports) -> DataFrame:
     """Each distinct header, when and how much it was used, and how far it is off the layout."""
     header = F.col("header_names")
-    missing = F.array_except(F.lit(list(HEADER_NAMES)), header)
+    missing = F.array_except(agreed_header(), header)
     unknown = F.filter(header, lambda name: ~name.isin(*HEADER_NAMES))
     return (
         reports.files.where(F.col("header").isNotNull())
@@ -108,16 +108,23 @@ def header_variants(reports: ParsedReports) -> DataFrame:
 
 def _count_values(rows: DataFrame) -> DataFrame:
     """Per file and position, the values of each kind, and the first row with surplus fields."""
-    kind = F.col("kind")
+
+    def values_of(*kinds: Kind) -> Column:
+        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("rows")).otherwise(0))
+
+    # A file has few distinct patterns of kinds, so those are counted before they are taken apart.
+    patterns = rows.groupBy("file_name", "kinds").agg(
+        F.count("*").alias("rows"), F.min(F.when(F.col("is_long"), F.col("row_no"))).alias("long_row")
+    )
     return (
-        rows.select("file_name", "row_no", "is_long", F.posexplode_outer("kinds").alias("index", "kind"))
+        patterns.select("*", F.posexplode_outer("kinds").alias("index", "kind"))
         .groupBy("file_name", "index")
         .agg(
-            F.count(kind).alias("values"),
-            F.count_if(kind == Kind.INTEGER).alias("integers"),
-            F.count_if(kind.isin(Kind.INTEGER, Kind.DECIMAL)).alias("numbers"),
-            F.count_if(kind == Kind.BOOLEAN).alias("booleans"),
-            F.min(F.when(F.col("is_long"), F.col("row_no"))).alias("long_row"),
+            values_of(*Kind).alias("values"),
+            values_of(Kind.INTEGER).alias("integers"),
+            values_of(Kind.INTEGER, Kind.DECIMAL).alias("numbers"),
+            values_of(Kind.BOOLEAN).alias("booleans"),
+            F.min("long_row").alias("long_row"),
         )
     )
 
@@ -179,7 +186,7 @@ def _misplaced_columns(header: Column) -> Column:
     def is_misplaced(column: Column) -> Column:
         return ~column["actual_position"].isin(0, column["expected_position"])
 
-    return F.filter(F.transform(F.lit(list(HEADER_NAMES)), place), is_misplaced)
+    return F.filter(F.transform(agreed_header(), place), is_misplaced)
 
 
 def _listed(names: Column) -> Column:

@@ -10,6 +10,7 @@ from sendledger.functions.values import kind_of, or_zero
 from sendledger.operators.ordering import earlier_rows
 from sendledger.schema import HEADER_NAMES, REPORT_COLUMNS
 from sendledger.sources.inbox import BLOCK_KEY, Inbox
+from sendledger.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,11 @@ class ParsedReports:
     rows: DataFrame
 
 
+def agreed_header() -> Column:
+    """The agreed header names, in their order, as an array."""
+    return F.split(F.lit(",".join(HEADER_NAMES)), ",")
+
+
 def parse_reports(inbox: Inbox) -> ParsedReports:
     """Find headers, number data rows and split fields.
 
@@ -38,27 +44,24 @@ def parse_reports(inbox: Inbox) -> ParsedReports:
     text = F.col("line_text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     lines = inbox.lines.withColumn("line_text", without_return)
-    blocks = _index_blocks(lines)
+    blocks = materialize(_index_blocks(lines).join(inbox.files, "file_name", "left_semi"))
 
     headers = blocks.where("opens_file").select("file_name", "header_line", "header", "data_rows")
     files = inbox.files.join(headers, "file_name", "left").fillna(0, ["data_rows"])
 
-    positions = [F.array_position("header", name).cast("int") - 1 for name in HEADER_NAMES]
-    layouts = blocks.join(inbox.files, "file_name", "left_semi").select(
-        *BLOCK_KEY,
-        "offset",
-        "header_at",
-        F.size("header").alias("width"),
-        F.array(*positions).alias("positions"),
+    positions = F.transform(agreed_header(), lambda name: F.array_position("header", name) - 1)
+    layouts = blocks.select(
+        *BLOCK_KEY, "offset", F.size("header").alias("width"), positions.alias("positions")
     )
     rank = F.row_number().over(Window.partitionBy(*BLOCK_KEY).orderBy("line_no"))
     fields = F.col("fields")
-    bound = [F.get(fields, F.col("positions")[i]).alias(n) for i, n in enumerate(REPORT_COLUMNS)]
+    bound = [F.expr(f"get(fields, positions[{i}]) AS {n}") for i, n in enumerate(REPORT_COLUMNS)]
     rows = (
         lines.where(~_is_blank(text))
+        .withColumn("rank", rank)
         .join(layouts, BLOCK_KEY)
-        .where(F.struct("block_no", "line_no") > F.col("header_at"))
-        .withColumn("row_no", F.col("offset") + rank)
+        .withColumn("row_no", F.col("offset") + F.col("rank"))
+        .where(F.col("row_no") > 0)
         .withColumn("fields", F.transform(split_fields(text), null_if_marker))
         .select(
             *BLOCK_KEY,
@@ -75,7 +78,7 @@ def parse_reports(inbox: Inbox) -> ParsedReports:
 
 
 def _index_blocks(lines: DataFrame) -> DataFrame:
-    """One row per block: the data rows before it, and its file's header and row count."""
+    """One row per block: what turns ranks into row numbers, and its file's header and size."""
     text = F.col("line_text")
     only_mark = text.startswith(BYTE_ORDER_MARK) & _is_blank(_without_mark(text))
     candidate = F.struct("block_no", "line_no", "line_text")
@@ -92,32 +95,21 @@ def _index_blocks(lines: DataFrame) -> DataFrame:
     head_text = F.col("head.line_text")
     head_opens_file = opens_file & (F.col("head.line_no") == first_line)
     mark_opens_file = opens_file & first_line.eqNullSafe(F.col("first_mark"))
-    blocks = blocks.withColumn("opens_file", F.col("block_no") == F.min("block_no").over(file))
-    blocks = blocks.withColumns(
-        {
-            "filled": F.col("filled") - mark_opens_file.cast("int"),
-            "head": F.col("head").withField(
-                "line_text", F.when(head_opens_file, _without_mark(head_text)).otherwise(head_text)
-            ),
-        }
-    )
-
-    def less_header(line_count: Column) -> Column:
-        return F.greatest(or_zero(line_count) - 1, F.lit(0))
-
-    earlier_blocks = earlier_rows(["file_name"], ["block_no"])
-    return blocks.select(
-        *BLOCK_KEY,
-        "opens_file",
-        less_header(F.sum("filled").over(earlier_blocks)).alias("offset"),
-        less_header(F.sum("filled").over(file)).alias("data_rows"),
-        F.min("head").over(file).alias("head"),
-    ).withColumns(
-        {
-            "header_at": F.col("head").dropFields("line_text"),
-            "header_line": head_text,
-            "header": split_fields(head_text),
-        }
+    unmarked = F.when(head_opens_file, _without_mark(head_text)).otherwise(head_text)
+    # The header, and a line that is only the mark, have a rank but no row number.
+    unnumbered = 1 + F.max(mark_opens_file.cast("int")).over(file)
+    lines_before = or_zero(F.sum("filled").over(earlier_rows(["file_name"], ["block_no"])))
+    return (
+        blocks.withColumn("opens_file", F.col("block_no") == F.min("block_no").over(file))
+        .select(
+            *BLOCK_KEY,
+            "opens_file",
+            (lines_before - unnumbered).alias("offset"),
+            F.greatest(F.sum("filled").over(file) - unnumbered, F.lit(0)).alias("data_rows"),
+            F.min(F.col("head").withField("line_text", unmarked)).over(file).alias("head"),
+        )
+        .withColumns({"header_line": head_text, "header": split_fields(head_text)})
+        .drop("head")
     )
 
 

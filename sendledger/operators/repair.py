@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sendledger.functions.delimited import join_fields, null_if_marker, split_fields
 from sendledger.functions.values import null_if_missing, parse_decimal, parse_integer
 from sendledger.operators.joins import join_lookup
+from sendledger.operators.parsing import agreed_header
 from sendledger.schema import DECIMAL, HEADER_NAMES, INTEGER, REPORT_COLUMNS, REPORT_FIELDS
 from sendledger.sources.inbox import Inbox
 from sendledger.sources.scratch import materialize
@@ -65,7 +66,7 @@ def _diagnose(files: DataFrame) -> DataFrame:
             for rank, mark in enumerate(DELIMITERS)
         )
     )
-    agreed = F.lit(list(HEADER_NAMES))
+    agreed = agreed_header()
     matched = F.transform(agreed, lambda name: F.array_position(F.transform(names, _bare), _bare(name)))
 
     def match_or_own_place(match: Column, index: Column) -> Column:

@@ -15,6 +15,7 @@ from sendledger.schema import (
     COUNTER_COLUMNS,
     INT32_MAX,
     INT32_MIN,
+    REPORT_COLUMNS,
     REPORT_FIELDS,
     ROW_KEY,
     TIME_COLUMNS,
@@ -59,11 +60,25 @@ def fails_any(checks: Sequence[Check]) -> Column:
     return reduce(or_, (check.failed for check in checks))
 
 
-def failed_columns(checks: Sequence[Check]) -> Column:
-    """The columns of a row that break a check, sorted and joined by commas; null if none."""
-    ordered = sorted(checks, key=lambda check: check.column)
-    names = F.concat_ws(",", *(F.when(check.failed, check.column) for check in ordered))
-    return F.nullif(names, F.lit(""))
+def with_refusal(rows: DataFrame, *more_checks: Check) -> DataFrame:
+    """Add ``refusal``: the columns for which the fact table would refuse the row, or ``''``.
+
+    The columns are sorted and joined by commas.
+    """
+    checks = sorted([*limit_checks(), *more_checks], key=lambda check: check.column)
+    failed = (F.when(check.failed, check.column) for check in checks)
+    return rows.withColumn("refusal", F.concat_ws(",", *failed))
+
+
+def admitted(rows: DataFrame) -> DataFrame:
+    """The rows that have no ``refusal``."""
+    return rows.where(F.col("refusal") == "").drop("refusal")
+
+
+def refused(rows: DataFrame) -> DataFrame:
+    """The key and raw fields of the rows that have a ``refusal``, which becomes their ``reason``."""
+    refusal = F.col("refusal")
+    return rows.where(refusal != "").select(*ROW_KEY, *REPORT_COLUMNS, refusal.alias("reason"))
 
 
 def findings(rows: DataFrame, checks: Sequence[Check], keep: Sequence[str] = ROW_KEY) -> DataFrame:

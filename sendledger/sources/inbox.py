@@ -17,6 +17,9 @@ REPORT_SUFFIX = ".txt"
 LINES_PER_BLOCK = 10_000
 BLOCK_KEY = ["file_name", "block_no"]
 
+# The low bits of a monotonically increasing id count the rows of its task.
+_LINE_IN_TASK_MASK = 2**33 - 1
+
 # Recursive lookup keeps a subfolder named like ``a=b`` from being taken for a partition.
 # Files in subfolders are filtered out by their path.
 _LISTING_OPTIONS = {
@@ -75,7 +78,7 @@ class DropFolder:
     def read(self) -> Inbox:
         """The reports that are there now, for one pass such as a backup.
 
-        Each file split becomes a block, and two passes may split a file differently.
+        Blocks follow the splits of the scan, and two passes may split a file differently.
         """
         # Listed first, so a file that lands between the two listings is left for the next run.
         files = self._listing().drop("has_lines")
@@ -114,7 +117,7 @@ class DropFolder:
         details = described.select("file_name", "arrived_at", "size_bytes")
         marks = described.where(only_mark).select("file_name", F.lit(True).alias("only_mark"))
         # Scans skip files of zero bytes; only the list of input files has their names.
-        folder = self._uri_path()
+        folder = urlsplit(qualified_uri(self.spark, self.location)).path.rstrip("/")
         paths = (urlsplit(uri).path.rpartition("/") for uri in scan.inputFiles())
         names = [unquote(name) for parent, _, name in paths if parent == folder]
         listed = self.spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
@@ -132,15 +135,20 @@ class DropFolder:
     def _located_lines(self, text: DataFrame) -> DataFrame:
         lines = text.select(
             "_metadata",
-            F.col("_metadata.file_block_start").alias("block_no"),
+            F.col("_metadata.file_block_start").alias("split_start"),
             F.col("value").alias("line_text"),
         )
         return self._with_file_details(lines).drop("_metadata")
 
     def _with_file_details(self, scan: DataFrame) -> DataFrame:
         name = F.col("_metadata.file_name")
-        path = F.regexp_replace("_metadata.file_path", r"^[^/]*(?://[^/]*)?", "")
-        return scan.where(path == F.concat(F.lit(f"{self._uri_path()}/"), name)).withColumns(
+        # A folder without a host is spelt both ``file:/in`` and ``file:///in``.
+        folder = urlsplit(qualified_uri(self.spark, self.location))
+        own_paths = [
+            F.concat(F.lit(f"{folder.scheme}:{host}{folder.path.rstrip('/')}/"), name)
+            for host in ("", f"//{folder.netloc}")
+        ]
+        return scan.where(F.col("_metadata.file_path").isin(own_paths)).withColumns(
             {
                 "file_name": _percent_decoded(name),
                 "arrived_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
@@ -148,15 +156,19 @@ class DropFolder:
             }
         )
 
-    def _uri_path(self) -> str:
-        return urlsplit(qualified_uri(self.spark, self.location)).path.rstrip("/")
-
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Number lines straight off the scan, where each split is read front to back."""
-    line_no = F.monotonically_increasing_id().alias("line_no")
-    return lines.select("file_name", "block_no", line_no, "line_text")
+    """Number lines straight off the scan, where each split is read front to back.
+
+    A split's blocks count up from its byte offset, which leaves ample room before the next.
+    """
+    line_in_task = F.col("line_no").bitwiseAND(_LINE_IN_TASK_MASK)
+    block_no = F.col("split_start") + F.floor(line_in_task / LINES_PER_BLOCK)
+    return lines.withColumn("line_no", F.monotonically_increasing_id()).select(
+        "file_name", block_no.alias("block_no"), "line_no", "line_text"
+    )
 
 
 def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)

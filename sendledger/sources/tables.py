@@ -14,10 +14,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Pick and cast the schema's columns by name. Those that the rows lack are null."""
-    present = set(rows.columns)
-    values = [F.col(field.name) if field.name in present else F.lit(None) for field in schema]
-    return rows.select(
-        *(value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema))
+    values = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
+        *(
+            f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) `{field.name}`"
+            for field in schema
+        )
     )
 
 

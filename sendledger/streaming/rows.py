@@ -4,6 +4,8 @@ Rows come up to years late, so none of these jobs has a watermark. Their results
 on the order of rows or on how they fall into batches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,12 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from sendledger.functions.times import hour_start
 from sendledger.operators.cleaning import clean_rows, parse_times
 from sendledger.operators.domains import with_address_fault
-from sendledger.operators.row_checks import failed_columns, limit_checks
+from sendledger.operators.row_checks import admitted, refused, with_refusal
 from sendledger.operators.visitor_merge import batch_of_one_run
 from sendledger.operators.visits import summarise_visits
+from sendledger.plans.concurrency import side_by_side
 from sendledger.plans.run import Run
 from sendledger.plans.visitor_jobs import upsert_batch
-from sendledger.schema import FACTS, INTEGER, RAW_ROW_SCHEMA, REPORT_COLUMNS, TEXT, TIME, struct_of
+from sendledger.schema import FACTS, INTEGER, REPORT_COLUMNS, TEXT, TIME, struct_of
 from sendledger.sources.scratch import cached
 from sendledger.sources.store import Store, Table
 from sendledger.streaming.runner import DRAIN, Schedule, start
@@ -27,9 +30,9 @@ _EVENTS = {"fecha_envio": "send_events", "fecha_open": "open_events", "fecha_cli
 
 def outlet(store: Store, name: str) -> Table:
     """The rows routed to one of the ``OUTLETS``: raw in the quarantine, else cleaned."""
-    raw = {field.name: field.dataType for field in RAW_ROW_SCHEMA}
-    columns = raw if name == QUARANTINE else raw | FACTS.content
-    return store.table(f"outlet_{name}", struct_of(**columns, reason=TEXT))
+    fields = dict.fromkeys(REPORT_COLUMNS, TEXT) if name == QUARANTINE else FACTS.content
+    schema = struct_of(file_name=TEXT, row_no=INTEGER, **fields, reason=TEXT)
+    return store.table(f"outlet_{name}", schema)
 
 
 def distinct_rows(store: Store) -> Table:
@@ -63,21 +66,17 @@ def route_rows(
     """
 
     def route(batch: DataFrame, run: Run) -> None:
-        over_limit, fault = F.col("over_limit"), F.col("address_fault")
-        target = F.when(over_limit.isNotNull(), QUARANTINE).when(fault.isNotNull(), FACT_ONLY)
-        routed = (
-            with_address_fault(batch, mail_domains)
-            .withColumn("over_limit", failed_columns(limit_checks()))
-            .select(
-                *batch.columns,
-                F.coalesce(over_limit, fault).alias("reason"),
-                target.otherwise(FACT_AND_VISITOR).alias("outlet"),
+        with cached(with_refusal(with_address_fault(batch, mail_domains))) as checked:
+            loadable = clean_rows(admitted(checked)).withColumnRenamed("address_fault", "reason")
+            parts = {
+                FACT_AND_VISITOR: loadable.where(F.col("reason").isNull()),
+                FACT_ONLY: loadable.where(F.col("reason").isNotNull()),
+                QUARANTINE: refused(checked),
+            }
+            side_by_side(
+                store.spark,
+                (partial(outlet(store, name).append, run.id, part) for name, part in parts.items()),
             )
-        )
-        with cached(routed):
-            for name in OUTLETS:
-                part = routed.where(F.col("outlet") == name).drop("outlet")
-                outlet(store, name).append(run.id, part if name == QUARANTINE else clean_rows(part))
 
     return start("routing", rows, store, route, schedule)
 
