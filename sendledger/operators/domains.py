@@ -41,6 +41,12 @@ def with_address_fault(rows: DataFrame, mail_domains: DataFrame | None = None) -
     )
 
 
+def deliverable(rows: DataFrame, mail_domains: DataFrame) -> DataFrame:
+    """The rows whose address isn't on a domain known to refuse mail."""
+    known = with_domain_verdict(rows, mail_domains)
+    return known.where(F.coalesce("accepts_mail", F.lit(True))).select(*rows.columns)
+
+
 def check_domains(rows: DataFrame, mail_domains: DataFrame) -> DataFrame:
     """The status of each valid address's domain. Only a refusal makes it undeliverable."""
     accepts = F.col("accepts_mail")

@@ -69,6 +69,17 @@ def error_codes() -> Column:
     return F.array_join(F.sort_array("errors.error_code"), ",")
 
 
+def acceptance_per_day(checked_files: DataFrame) -> DataFrame:
+    """The files and rows that arrived on each day, and how many of them are accepted."""
+    accepted_rows = F.when(F.col("accepted"), F.col("data_rows")).otherwise(0)
+    return checked_files.groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
+        F.count("*").alias("files_found"),
+        F.count_if("accepted").alias("files_valid"),
+        F.sum("data_rows").alias("rows_found"),
+        F.sum(accepted_rows).alias("rows_accepted"),
+    )
+
+
 def misplaced_columns(checked_files: DataFrame) -> DataFrame:
     """Agreed columns that stand at another position, and whether their file loads anyway."""
     return checked_files.select(

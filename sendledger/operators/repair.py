@@ -85,13 +85,14 @@ def _diagnose(files: DataFrame) -> DataFrame:
         "missing_columns": F.array_contains(sources, 0),
         "extra_columns": F.array_size(names) > F.array_size(found),
     }
+    needed = F.concat_ws(",", *(F.when(condition, name) for name, condition in repairs.items()))
     return (
         files.withColumn("delimiter", widest["mark"])
         .withColumn("names", _split(line))
         .withColumn("matches", matched)
         .withColumn("sources", F.transform(matches, match_or_own_place))
         .withColumn("headless", (F.array_max(matches) == 0) & line.rlike(r"@|\d/\d\d?/\d"))
-        .withColumn("repairs", F.concat_ws(",", *(F.when(c, name) for name, c in repairs.items())))
+        .withColumn("repairs", F.when(sources[0] > 0, needed).otherwise(""))
     )
 
 

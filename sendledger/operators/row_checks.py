@@ -13,12 +13,13 @@ from sendledger.functions.times import parse_report_time
 from sendledger.functions.values import is_present, null_if_missing, parse_integer
 from sendledger.schema import (
     COUNTER_COLUMNS,
+    FACTS,
     INT32_MAX,
     INT32_MIN,
     REPORT_COLUMNS,
-    REPORT_FIELDS,
     ROW_KEY,
     TIME_COLUMNS,
+    TableSpec,
 )
 
 
@@ -41,18 +42,21 @@ def date_checks() -> list[Check]:
 def limit_checks() -> list[Check]:
     """What the fact table demands: an address, texts that fit, and counters of 32 bits."""
     checks = [Check("email", "not_null", ~is_present(F.col("email")))]
-    checks += [
-        length_check(field.column, field.max_length) for field in REPORT_FIELDS if field.max_length
-    ]
+    for check in length_checks(FACTS):
+        # A sentinel loads as null, even where it is longer than the column.
+        checks.append(check._replace(failed=check.failed & is_present(F.col(check.column))))
     for name in COUNTER_COLUMNS:
         fits = parse_integer(F.col(name)).between(INT32_MIN, INT32_MAX).eqNullSafe(True)
         checks.append(Check(name, "int_range", is_present(F.col(name)) & ~fits))
     return checks
 
 
-def length_check(column: str, limit: int) -> Check:
-    """A text may have at most ``limit`` characters."""
-    return Check(column, "too_long", (F.length(column) > limit).eqNullSafe(True))
+def length_checks(table: TableSpec) -> list[Check]:
+    """Texts may have no more characters than the table allows."""
+    return [
+        Check(name, "too_long", (F.length(name) > limit).eqNullSafe(True))
+        for name, limit in table.text_limits.items()
+    ]
 
 
 def fails_any(checks: Sequence[Check]) -> Column:

@@ -3,28 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendledger.operators.deliveries import only_files
 from sendledger.operators.layout import check_files, error_codes
 from sendledger.operators.parsing import parse_reports
 from sendledger.operators.repair import salvage
 from sendledger.operators.screening import LoadRules
 from sendledger.plans.load import run_load, verdicts
 from sendledger.plans.run import Run
+from sendledger.sources.archive import Archive
 from sendledger.sources.inbox import Inbox
 from sendledger.sources.scratch import materialize
 from sendledger.sources.store import Store
 
 
-def repair_and_reload(store: Store, inbox: Inbox, run: Run) -> DataFrame:
+def repair_run(store: Store, rejecting_run_id: str, run: Run) -> DataFrame:
+    """Like ``repair_inbox``, for exactly the reports that an earlier run backed up and rejected."""
+    reports = parse_reports(Archive(store).open(rejecting_run_id))
+    judged = verdicts(store).read_run(rejecting_run_id).select("file_name", "accepted", "errors")
+    return _repair(store, reports.files.join(judged, "file_name"), reports.rows, run)
+
+
+def repair_inbox(store: Store, inbox: Inbox, run: Run) -> DataFrame:
     """Repair the reports that the agreed rules reject, and take them through the load.
 
     They are loaded with lenient types, as no repair can put an unsubscribe into a file that
     has none. Lines that can't be trusted go to the ``set_aside_lines`` table. Returns one row
     per rejected report: what was wrong, what was done, and what was loaded.
     """
-    rejected = materialize(check_files(parse_reports(inbox)).where(~F.col("accepted")))
-    their_lines = only_files(inbox, rejected.select(*inbox.files.columns))
-    outcome = salvage(rejected, parse_reports(their_lines).rows)
+    reports = parse_reports(inbox)
+    return _repair(store, check_files(reports), reports.rows, run)
+
+
+def _repair(store: Store, judged_files: DataFrame, rows: DataFrame, run: Run) -> DataFrame:
+    outcome = salvage(judged_files.where(~F.col("accepted")), rows)
     set_aside = store.table("set_aside_lines").append(run.id, outcome.set_aside)
     run_load(store, outcome.inbox, run, LoadRules(lenient_types=True))
 

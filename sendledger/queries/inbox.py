@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from sendledger.operators import deliveries, layout
 from sendledger.operators.parsing import parse_reports
+from sendledger.operators.screening import address_errors, rows_of_files
 from sendledger.plans import load, recovery
 from sendledger.plans.run import Run
 from sendledger.queries.defaults import RUN_STAMP, scratch_store
-from sendledger.schema import VISITOR_COLUMNS
+from sendledger.schema import REPORT_COLUMNS, ROW_KEY, VISITOR_COLUMNS
 from sendledger.sources.inbox import Inbox, read_landed_files
+from sendledger.sources.scratch import materialize
+from sendledger.sources.tables import read_table
 
 
 def discover_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +58,31 @@ def file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of arrival, the files and rows that a load would find and accept."""
+    return layout.acceptance_per_day(_checked_files(spark, data_dir))
+
+
+def accepted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows of the reports whose layout is valid."""
+    reports = parse_reports(_reports(spark, data_dir))
+    valid = materialize(layout.check_files(reports).where("accepted").select("file_name"))
+    return rows_of_files(reports.rows, valid).select(*ROW_KEY, *REPORT_COLUMNS)
+
+
+def email_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address in the reports that is malformed or on a domain that takes no mail."""
+    reports = parse_reports(_reports(spark, data_dir))
+    lookups = read_table(spark, data_dir, "mail_domains")
+    return address_errors(reports.files.select("file_name", "header"), reports.rows, lookups)
+
+
 def repair_rejected_reports(
     spark: SparkSession, data_dir: str, stamp: datetime = RUN_STAMP
 ) -> DataFrame:
     """What can be salvaged from each rejected report, and what loading it then yields."""
     reports = _reports(spark, data_dir)
-    return recovery.repair_and_reload(scratch_store(spark), reports, Run("repair", stamp))
+    return recovery.repair_inbox(scratch_store(spark), reports, Run("repair", stamp))
 
 
 def backfill_daily_runs(

@@ -44,6 +44,11 @@ def convert_dates_strict(
     return fact_jobs.convert_dates(scratch_store(spark), rows, Run("convert", stamp))
 
 
+def refused_date_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that the strict conversion refuses, each with its first malformed date."""
+    return row_checks.first_bad_dates(read_table(spark, data_dir, "report_rows"))
+
+
 def date_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date that isn't in the agreed day-first format."""
     rows = read_table(spark, data_dir, "report_rows")

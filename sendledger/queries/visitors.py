@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from sendledger.functions.times import time_literal
-from sendledger.operators import addresses, visits
+from sendledger.operators import addresses, domains, visits
 from sendledger.operators.cleaning import parse_times
 from sendledger.plans import visitor_jobs
 from sendledger.plans.run import Run
@@ -19,10 +19,19 @@ def visitor_summary(spark: SparkSession, data_dir: str, stamp: datetime = RUN_ST
     return visits.summarise_visits(_timed_rows(spark, data_dir), time_literal(stamp))
 
 
+def visitor_summary_deliverable(
+    spark: SparkSession, data_dir: str, stamp: datetime = RUN_STAMP
+) -> DataFrame:
+    """The same without the addresses whose domain is known to take no mail."""
+    lookups = read_table(spark, data_dir, "mail_domains")
+    rows = domains.deliverable(_timed_rows(spark, data_dir), lookups)
+    return visits.summarise_visits(rows, time_literal(stamp))
+
+
 def visitor_file_summaries(
     spark: SparkSession, data_dir: str, stamp: datetime = RUN_STAMP
 ) -> DataFrame:
-    """The same per file, to trace which delivery contributed what."""
+    """Visits per file and address, to trace which delivery contributed what."""
     rows = _timed_rows(spark, data_dir)
     return visits.summarise_visits(rows, time_literal(stamp), by=["file_name"])
 

@@ -78,12 +78,16 @@ class TableSpec:
 
     Tracing columns tell which report a row came from, or what the latest load did to it.
     They are null on history that was loaded by other means, and exports leave them out.
+    The other attributes are the constraints that the table has in a relational database.
     """
 
     name: str
     id_column: str
     content: dict[str, DataType]
     tracing: dict[str, DataType]
+    required: tuple[str, ...]
+    text_limits: dict[str, int]
+    unique_texts: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -102,6 +106,8 @@ FACTS = TableSpec(
     id_column="id_estadistica",
     content={field.column: field.data_type for field in REPORT_FIELDS},
     tracing={"file_name": TEXT, "row_no": INTEGER},
+    required=("email", *COUNTER_COLUMNS),
+    text_limits={field.column: field.max_length for field in REPORT_FIELDS if field.max_length},
 )
 VISITORS = TableSpec(
     name="visitante",
@@ -109,12 +115,17 @@ VISITORS = TableSpec(
     content={"email": TEXT, FIRST_VISIT: TIME, LAST_VISIT: TIME}
     | dict.fromkeys(VISIT_COUNTERS, INTEGER),
     tracing={"outcome": TEXT, "runs_touched": INTEGER},
+    required=("email", *VISIT_COUNTERS),
+    text_limits={"email": EMAIL_LIMIT},
+    unique_texts=("email",),
 )
 ERRORS = TableSpec(
     name="errores",
     id_column="id_error",
     content={"name_register": TEXT, "message_error": TEXT},
     tracing={"error_code": TEXT, "row_no": INTEGER, "detail": TEXT},
+    required=("name_register", "message_error"),
+    text_limits={"name_register": FILE_NAME_LIMIT, "message_error": MESSAGE_LIMIT},
 )
 RUN_LOG = TableSpec(
     name="bitacora",
@@ -125,6 +136,8 @@ RUN_LOG = TableSpec(
         "processing_time": DECIMAL,
     },
     tracing={},
+    required=("registers_founds", "registers_corrects", "processing_time"),
+    text_limits={},
 )
 STORED_TABLES = (FACTS, VISITORS, ERRORS, RUN_LOG)
 

@@ -60,6 +60,10 @@ class Inbox:
         wanted = name.startswith(REPORT_PREFIX) & name.endswith(REPORT_SUFFIX) & ~name.contains("/")
         return Inbox(self.files.where(wanted), self.lines.where(wanted))
 
+    def snapshot(self) -> "Inbox":
+        """The inbox with its lines copied to a scratch table, fit for any number of passes."""
+        return Inbox(self.files, materialize(self.lines))
+
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> Inbox:
     """The files in the ``inbox_files`` and ``inbox_lines`` tables of a data folder."""
@@ -76,7 +80,7 @@ class DropFolder:
     location: str
 
     def read(self) -> Inbox:
-        """The reports that are there now, for one pass such as a backup.
+        """The reports that are there now, for one pass: a backup or a ``snapshot``.
 
         Blocks follow the splits of the scan, and two passes may split a file differently.
         """
@@ -86,11 +90,6 @@ class DropFolder:
         text = reader.text(literal_path(self.location), lineSep="\n")
         return Inbox(files, _numbered(self._located_lines(text)))
 
-    def snapshot(self) -> Inbox:
-        """The reports that are there now, with their lines fixed for any number of passes."""
-        inbox = self.read()
-        return Inbox(inbox.files, materialize(inbox.lines))
-
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The lines of reports as they arrive. Pass each batch to ``inbox_of_batch``."""
         options = _LISTING_OPTIONS | stream_options(max_files_per_batch)
