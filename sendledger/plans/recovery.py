@@ -11,15 +11,14 @@ from sendledger.plans.load import run_load, verdicts
 from sendledger.plans.run import Run
 from sendledger.sources.archive import Archive
 from sendledger.sources.inbox import Inbox
-from sendledger.sources.scratch import materialize
 from sendledger.sources.store import Store
 
 
 def repair_run(store: Store, rejecting_run_id: str, run: Run) -> DataFrame:
     """Like ``repair_inbox``, for exactly the reports that an earlier run backed up and rejected."""
     reports = parse_reports(Archive(store).open(rejecting_run_id))
-    judged = verdicts(store).read_run(rejecting_run_id).select("file_name", "accepted", "errors")
-    return _repair(store, reports.files.join(judged, "file_name"), reports.rows, run)
+    checked = verdicts(store).read_run(rejecting_run_id).select("file_name", "accepted", "errors")
+    return _repair(store, reports.files.join(checked, "file_name"), reports.rows, run)
 
 
 def repair_inbox(store: Store, inbox: Inbox, run: Run) -> DataFrame:
@@ -33,8 +32,8 @@ def repair_inbox(store: Store, inbox: Inbox, run: Run) -> DataFrame:
     return _repair(store, check_files(reports), reports.rows, run)
 
 
-def _repair(store: Store, judged_files: DataFrame, rows: DataFrame, run: Run) -> DataFrame:
-    outcome = salvage(judged_files.where(~F.col("accepted")), rows)
+def _repair(store: Store, checked_files: DataFrame, rows: DataFrame, run: Run) -> DataFrame:
+    outcome = salvage(checked_files.where(~F.col("accepted")), rows)
     set_aside = store.table("set_aside_lines").append(run.id, outcome.set_aside)
     run_load(store, outcome.inbox, run, LoadRules(lenient_types=True))
 

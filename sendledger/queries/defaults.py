@@ -11,7 +11,7 @@ from sendledger.sources.store import Store
 RUN_STAMP = datetime(2024, 6, 10, 6)
 # The day of the last load that the stored tables hold.
 LAST_STORED_LOAD = datetime(2024, 5, 26)
-# Models learn from the sends before this moment and are judged on the others.
+# Models learn from the sends before this moment and are measured on the others.
 TRAINING_CUTOFF = datetime(2024, 1, 1)
 
 

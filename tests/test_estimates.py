@@ -19,7 +19,7 @@ def data_dir(request, odd_dir, empty_dir, data_root):
 
 
 def read(data_dir, table, *columns):
-    data = pq.read_table(f"{data_dir}/{table}.parquet", columns=columns)
+    data = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
     return list(zip(*(data[name].to_pylist() for name in columns)))
 
 

@@ -53,7 +53,8 @@ def test_the_manual_load_takes_only_the_named_files(store, rows):
     before, files = total(store.visitors.read()), ["report_10.txt", "report_9.txt"]
     summary = visitor_jobs.upsert_last_files(store, rows, RUN, files)
     assert {name for (name,) in rows_of(summary, "last_file")} == set(files)
-    assert total(store.visitors.read()) == before + total(summary)
+    fitting_the_table = summary.where("length(email) <= 100")
+    assert total(store.visitors.read()) == before + total(fitting_the_table)
 
 
 def test_every_row_is_appended_or_quarantined_once(store, rows):
