@@ -31,9 +31,14 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*SENTINELS), text)
 
 
+def is_digit(text: Column) -> Column:
+    """Whether the text is one ASCII digit. Most counters are, and need no pattern then."""
+    return (F.octet_length(text) == 1) & text.between("0", "9")
+
+
 def parse_integer(text: Column) -> Column:
     """A signed run of ASCII digits as a 64-bit integer, ignoring outer spaces; else null."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+    return F.when(is_digit(text) | text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
 def parse_decimal(text: Column) -> Column:

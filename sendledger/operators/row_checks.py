@@ -10,25 +10,21 @@ from pyspark.sql import functions as F
 
 from sendledger.functions.emails import email_fault
 from sendledger.functions.times import parse_report_time
-from sendledger.functions.values import is_present, null_if_missing, parse_integer
-from sendledger.schema import (
-    COUNTER_COLUMNS,
-    FACTS,
-    INT32_MAX,
-    INT32_MIN,
-    REPORT_COLUMNS,
-    ROW_KEY,
-    TIME_COLUMNS,
-    TableSpec,
-)
+from sendledger.functions.values import is_digit, is_present, null_if_missing, parse_integer
+from sendledger.schema import COUNTER_COLUMNS, FACTS, REPORT_COLUMNS, ROW_KEY, TIME_COLUMNS
 
 
 class Check(NamedTuple):
-    """A rule for one column. ``failed`` is true where the rule is broken, and never null."""
+    """A rule for one column. ``failed`` is true where the rule is broken.
+
+    ``suspect`` is a cheaper test that is true at least there. Only suspect rows get the full
+    checks, which keeps the code that sees every row small enough for the JVM to compile.
+    """
 
     column: str
     rule: str
     failed: Column
+    suspect: Column | None = None
 
 
 def date_checks() -> list[Check]:
@@ -42,26 +38,20 @@ def date_checks() -> list[Check]:
 def limit_checks() -> list[Check]:
     """What the fact table demands: an address, texts that fit, and counters of 32 bits."""
     checks = [Check("email", "not_null", ~is_present(F.col("email")))]
-    for check in length_checks(FACTS):
-        # A sentinel loads as null, even where it is longer than the column.
-        checks.append(check._replace(failed=check.failed & is_present(F.col(check.column))))
+    for name, limit in FACTS.text_limits.items():
+        text = F.col(name)
+        too_long = F.length(null_if_missing(text)) > limit
+        checks.append(Check(name, "too_long", too_long, F.octet_length(text) > limit))
     for name in COUNTER_COLUMNS:
-        fits = parse_integer(F.col(name)).between(INT32_MIN, INT32_MAX).eqNullSafe(True)
-        checks.append(Check(name, "int_range", is_present(F.col(name)) & ~fits))
+        text = F.col(name)
+        unfit = is_present(text) & parse_integer(text).try_cast("int").isNull()
+        checks.append(Check(name, "int_range", unfit, ~is_digit(text)))
     return checks
 
 
-def length_checks(table: TableSpec) -> list[Check]:
-    """Texts may have no more characters than the table allows."""
-    return [
-        Check(name, "too_long", (F.length(name) > limit).eqNullSafe(True))
-        for name, limit in table.text_limits.items()
-    ]
-
-
 def fails_any(checks: Sequence[Check]) -> Column:
     """Whether a row breaks at least one of the checks. Never null."""
-    return reduce(or_, (check.failed for check in checks))
+    return F.when(_is_suspect(checks), F.size(_failures(checks)) > 0).otherwise(False)
 
 
 def with_refusal(rows: DataFrame, *more_checks: Check) -> DataFrame:
@@ -69,9 +59,9 @@ def with_refusal(rows: DataFrame, *more_checks: Check) -> DataFrame:
 
     The columns are sorted and joined by commas.
     """
-    checks = sorted([*limit_checks(), *more_checks], key=lambda check: check.column)
-    failed = (F.when(check.failed, check.column) for check in checks)
-    return rows.withColumn("refusal", F.concat_ws(",", *failed))
+    checks = [*limit_checks(), *more_checks]
+    columns = F.array_join(F.sort_array(_failures(checks)["column_name"]), ",")
+    return rows.withColumn("refusal", F.when(_is_suspect(checks), columns).otherwise(""))
 
 
 def admitted(rows: DataFrame) -> DataFrame:
@@ -85,21 +75,11 @@ def refused(rows: DataFrame) -> DataFrame:
     return rows.where(refusal != "").select(*ROW_KEY, *REPORT_COLUMNS, refusal.alias("reason"))
 
 
-def findings(rows: DataFrame, checks: Sequence[Check], keep: Sequence[str] = ROW_KEY) -> DataFrame:
-    """One row per failed check: ``keep``, ``column_name``, ``broken_rule`` and ``bad_value``."""
-    results = [
-        F.struct(
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.rule).alias("broken_rule"),
-            F.col(check.column).cast("string").alias("bad_value"),
-            check.failed.alias("failed"),
-        )
-        for check in checks
-    ]
+def findings(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row per failed check: its key, ``column_name``, ``broken_rule`` and ``bad_value``."""
     return (
-        rows.where(fails_any(checks))
-        .select(*keep, F.inline(F.array(*results)))
-        .where("failed")
+        rows.where(_is_suspect(checks))
+        .select(*ROW_KEY, F.inline(_failures(checks)))
         .withColumn("bad_value", null_if_missing(F.col("bad_value")))
         .drop("failed")
     )
@@ -116,3 +96,20 @@ def first_bad_dates(rows: DataFrame) -> DataFrame:
     first = F.min(F.struct("row_no", "column_name", "bad_value")).alias("first")
     per_file = findings(rows, date_checks()).groupBy("file_name").agg(first)
     return per_file.select("file_name", "first.*")
+
+
+def _is_suspect(checks: Sequence[Check]) -> Column:
+    return reduce(or_, (c.failed if c.suspect is None else c.suspect for c in checks))
+
+
+def _failures(checks: Sequence[Check]) -> Column:
+    results = [
+        F.struct(
+            F.lit(check.column).alias("column_name"),
+            F.lit(check.rule).alias("broken_rule"),
+            F.col(check.column).alias("bad_value"),
+            check.failed.alias("failed"),
+        )
+        for check in checks
+    ]
+    return F.filter(F.array(*results), lambda result: result["failed"])
