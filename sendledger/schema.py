@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     LongType,
@@ -16,6 +17,7 @@ TEXT = StringType()
 DECIMAL = DoubleType()
 INTEGER = LongType()
 TIME = TimestampNTZType()
+BOOLEAN = BooleanType()
 
 EMAIL_LIMIT = 100
 FILE_NAME_LIMIT = 100
@@ -141,6 +143,13 @@ RUN_LOG = TableSpec(
 )
 STORED_TABLES = (FACTS, VISITORS, ERRORS, RUN_LOG)
 
-RAW_ROW_SCHEMA = struct_of(
-    file_name=TEXT, row_no=INTEGER, arrived_at=TIME, **dict.fromkeys(REPORT_COLUMNS, TEXT)
-)
+# Every table of a data folder. Narrower stored numbers are widened as they are read.
+TABLE_SCHEMAS = {
+    "inbox_files": struct_of(file_name=TEXT, arrived_at=TIME),
+    "inbox_lines": struct_of(file_name=TEXT, line_no=INTEGER, line_text=TEXT),
+    "report_rows": struct_of(
+        file_name=TEXT, row_no=INTEGER, arrived_at=TIME, **dict.fromkeys(REPORT_COLUMNS, TEXT)
+    ),
+    "mail_domains": struct_of(domain_name=TEXT, accepts_mail=BOOLEAN),
+    **{table.name: table.schema for table in STORED_TABLES},
+}

@@ -9,6 +9,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # The JVM doesn't compile longer methods, so Spark had better split them up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load generates some 150 classes, and a stream needs them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from sendledger.schema import ERRORS, FACTS, RUN_LOG, VISITORS, TableSpec
 from sendledger.sources.filesystem import literal_path, matching_paths
-from sendledger.sources.tables import conform, empty_table, read_table
+from sendledger.sources.tables import empty_table, read_table
 
 _WRITE_NAME = re.compile(r"(\d+)-(append|replace)-([\w.-]+)")
 _WRITE_GLOB = "[0-9]*-{append,replace}-*"
@@ -124,7 +124,6 @@ class Store:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.history_dir = history_dir
-        self._stored: dict[str, Table] = {}
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
         """A table that starts empty, such as a quarantine or a dashboard feed."""
@@ -132,13 +131,8 @@ class Store:
 
     def stored(self, spec: TableSpec) -> Table:
         """One of the four tables that the load feeds."""
-        if spec.name not in self._stored:
-            history = None
-            if self.history_dir:
-                history = conform(read_table(self.spark, self.history_dir, spec.name), spec.schema)
-            folder = f"{self.folder}/{spec.name}"
-            self._stored[spec.name] = Table(self.spark, folder, spec.schema, history)
-        return self._stored[spec.name]
+        history = read_table(self.spark, self.history_dir, spec.name) if self.history_dir else None
+        return Table(self.spark, f"{self.folder}/{spec.name}", spec.schema, history)
 
     @property
     def facts(self) -> Table:

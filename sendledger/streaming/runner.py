@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sendledger.plans.run import Run, current_stamp
-from sendledger.schema import ERRORS, RAW_ROW_SCHEMA
+from sendledger.schema import ERRORS, TABLE_SCHEMAS
 from sendledger.sources.filesystem import literal_path, stream_options
 from sendledger.sources.store import Store
 
@@ -33,7 +33,7 @@ def stream_report_rows(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Raw report rows from the Parquet files that land in a folder."""
-    return _parquet_stream(spark, folder, RAW_ROW_SCHEMA, max_files_per_batch)
+    return _parquet_stream(spark, folder, TABLE_SCHEMAS["report_rows"], max_files_per_batch)
 
 
 def stream_errors(
