@@ -13,6 +13,7 @@ from sendledger.sources.scratch import materialize
 
 SMALLEST_CHANCE = 1e-6
 SCORE_BINS = 10_000
+_FEATURE_DIGITS = 1
 # Partial sums arrive in any order and move the last digits; without those, a fit is repeatable.
 _WEIGHT_DIGITS = 5
 
@@ -48,11 +49,11 @@ def fit_logistic(
 
     ``ridge`` is a penalty on the total loss, so it fades as the examples grow in number.
     """
+    # With features cut to a grid, the solver's passes read the grid, not all the examples.
+    cell = F.array(*(F.bround(feature.cast("double"), _FEATURE_DIGITS) for feature in features))
     table = materialize(
-        examples.select(
-            F.array(*(feature.cast("double") for feature in features)).alias("features"),
-            outcome.cast("double").alias("label"),
-            weight.cast("double").alias("weight"),
+        examples.groupBy(cell.alias("features"), outcome.cast("double").alias("label")).agg(
+            F.sum(weight).cast("double").alias("weight")
         )
     )
     least, most, total = table.agg(F.min("label"), F.max("label"), F.sum("weight")).first()

@@ -81,8 +81,8 @@ def suggest_fixes(rows: DataFrame, mail_domains: DataFrame) -> DataFrame:
     distance = F.levenshtein("domain_name", "suggestion", MAX_EDITS).cast("bigint")
     preference = F.struct("edit_distance", -F.col("uses"), "suggestion")
     return (
-        # The optimizer's size estimate doesn't see the variants, so it must not broadcast them.
-        doubtful.join(good.hint("merge"), "variant")
+        # Materialized because a size estimate wouldn't see how the variants multiply the rows.
+        join_lookup(doubtful, materialize(good), ["variant"], spread_by=["domain_name"])
         .withColumn("edit_distance", distance)
         .where(F.col("edit_distance") >= 0)
         .groupBy("domain_name", "row_count", "address_count")

@@ -20,13 +20,13 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
-    A table under the session's broadcast threshold is left for Spark to broadcast. Beyond it,
+    The table is broadcast only if its size is under the session's threshold. Beyond that,
     the most frequent keys of ``rows`` are salted with a hash of the ``spread_by`` columns,
     which should tell the rows of a key apart. ``how`` is an inner or a left join type.
     """
     keys = list(keys)
     if _under_broadcast_threshold(table):
-        return rows.join(table, keys, how)
+        return rows.join(F.broadcast(table), keys, how)
 
     hot_keys = F.broadcast(_hot_keys(rows, keys))
     salts = F.coalesce("_salts", F.lit(1))

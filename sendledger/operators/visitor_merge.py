@@ -20,6 +20,7 @@ from sendledger.schema import (
     VISITORS,
     YEAR_VISITS,
 )
+from sendledger.sources.scratch import materialize
 
 
 def batch_of_one_run(summary: DataFrame, stamp: Column) -> DataFrame:
@@ -51,11 +52,10 @@ def merge_visitors(
     ``widen_times`` its two times only ever move apart. New addresses get ids above
     ``last_id``, except those too long for the table, which are left out.
     """
-    fitting = batch.where(F.length("email") <= EMAIL_LIMIT)
-    # Every batch row draws an id before the join; matched ones leave theirs unused.
-    candidates = with_unique_ids(fitting, VISITORS.id_column, last_id, ["email"])
+    batch = materialize(batch.where(F.length("email") <= EMAIL_LIMIT))
+    # Unlike a full join, a left join can broadcast a small batch and leave the table unshuffled.
     joined = stored.alias("old").join(
-        candidates.alias("new"), address_key("old.email") == F.col("new.email"), "full"
+        batch.alias("new"), address_key("old.email") == F.col("new.email"), "left"
     )
 
     def old(name: str) -> Column:
@@ -64,26 +64,29 @@ def merge_visitors(
     def new(name: str) -> Column:
         return F.col(f"new.{name}")
 
-    is_stored, in_batch = old("email").isNotNull(), new("email").isNotNull()
+    matched = new("email").isNotNull()
     if widen_times:
         first = F.least(old(FIRST_VISIT), new(FIRST_VISIT))
         last = F.greatest(old(LAST_VISIT), new(LAST_VISIT))
     else:
-        first = F.when(is_stored, old(FIRST_VISIT)).otherwise(new(FIRST_VISIT))
-        last = F.when(in_batch, new(LAST_VISIT)).otherwise(old(LAST_VISIT))
-    outcome = F.when(~is_stored, "inserted").when(in_batch, "updated").otherwise("kept")
-    return joined.select(
-        F.coalesce(old(VISITORS.id_column), new(VISITORS.id_column)).alias(VISITORS.id_column),
-        F.coalesce(old("created_at"), new("created_at")).alias("created_at"),
+        first = old(FIRST_VISIT)
+        last = F.when(matched, new(LAST_VISIT)).otherwise(old(LAST_VISIT))
+    existing = joined.select(
+        old(VISITORS.id_column),
+        old("created_at"),
         F.coalesce(new("updated_at"), old("updated_at")).alias("updated_at"),
-        F.coalesce(old("email"), new("email")).alias("email"),
+        old("email"),
         first.alias(FIRST_VISIT),
         last.alias(LAST_VISIT),
-        *((or_zero(old(name)) + or_zero(new(name))).alias(name) for name in VISIT_COUNTERS),
-        outcome.alias("outcome"),
+        *((old(name) + or_zero(new(name))).alias(name) for name in VISIT_COUNTERS),
+        F.when(matched, "updated").otherwise("kept").alias("outcome"),
         or_zero(new("runs_touched")).cast("bigint").alias("runs_touched"),
     )
 
+    unmatched = batch.join(joined.where(matched).select(new("email")), "email", "left_anti")
+    inserted = with_unique_ids(unmatched, VISITORS.id_column, last_id, ["email"])
+    return existing.union(inserted.withColumn("outcome", F.lit("inserted")).select(existing.columns))
+
 
 def roll_over_counters(stored: DataFrame, as_of: Column) -> DataFrame:
     """Reset the year and month counters of rows last updated in another year or month."""

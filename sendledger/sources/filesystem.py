@@ -1,9 +1,10 @@
 """The few folder operations that DataFrames don't offer, on any Hadoop file system."""
 
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def literal_path(location: str) -> str:
@@ -32,13 +33,28 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder that is removed when the application ends. It must not exist yet."""
-    file_system, path = _resolve(spark, location)
-    if file_system.exists(path):
-        raise FileExistsError(location)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+def input_files(scan: DataFrame) -> DataFrame:
+    """``scan.inputFiles()`` as a table of ``file_path``, without a call into Python per file."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listing = spark._jsparkSession.createDataset(paths, as_text).toDF()
+    return DataFrame(listing, spark).toDF("file_path")
+
+
+class TemporaryFolder:
+    """A folder made here under a fresh name. It goes when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent.rstrip('/')}/sendledger-{uuid.uuid4().hex}"
+        self._file_system, self._path = _resolve(spark, self.location)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.cancelDeleteOnExit(self._path)
+        self._file_system.delete(self._path, True)
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

@@ -1,14 +1,13 @@
 """Report files as two tables, whether they come from a drop folder or were landed before."""
 
 from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendledger.functions.delimited import BYTE_ORDER_MARK
-from sendledger.sources.filesystem import literal_path, qualified_uri, stream_options
+from sendledger.sources.filesystem import input_files, literal_path, qualified_uri, stream_options
 from sendledger.sources.scratch import materialize
 from sendledger.sources.tables import read_table
 
@@ -116,10 +115,8 @@ class DropFolder:
         details = described.select("file_name", "arrived_at", "size_bytes")
         marks = described.where(only_mark).select("file_name", F.lit(True).alias("only_mark"))
         # Scans skip files of zero bytes; only the list of input files has their names.
-        folder = urlsplit(qualified_uri(self.spark, self.location)).path.rstrip("/")
-        paths = (urlsplit(uri).path.rpartition("/") for uri in scan.inputFiles())
-        names = [unquote(name) for parent, _, name in paths if parent == folder]
-        listed = self.spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+        path = F.col("file_path")
+        listed = self._with_own_name(input_files(scan), path, F.substring_index(path, "/", -1))
         return (
             listed.join(details, "file_name", "left")
             .join(marks, "file_name", "left")
@@ -140,21 +137,24 @@ class DropFolder:
         return self._with_file_details(lines).drop("_metadata")
 
     def _with_file_details(self, scan: DataFrame) -> DataFrame:
-        name = F.col("_metadata.file_name")
-        # A folder without a host is spelt both ``file:/in`` and ``file:///in``.
-        folder = urlsplit(qualified_uri(self.spark, self.location))
-        own_paths = [
-            F.concat(F.lit(f"{folder.scheme}:{host}{folder.path.rstrip('/')}/"), name)
-            for host in ("", f"//{folder.netloc}")
-        ]
-        return scan.where(F.col("_metadata.file_path").isin(own_paths)).withColumns(
+        file = F.col("_metadata")
+        return self._with_own_name(scan, file["file_path"], file["file_name"]).withColumns(
             {
-                "file_name": _percent_decoded(name),
-                "arrived_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
-                "size_bytes": F.col("_metadata.file_size"),
+                "arrived_at": file["file_modification_time"].cast("timestamp_ntz"),
+                "size_bytes": file["file_size"],
             }
         )
 
+    def _with_own_name(self, rows: DataFrame, uri: Column, encoded_name: Column) -> DataFrame:
+        """Keep the rows of files directly in the folder, and add their ``file_name``."""
+        folder = urlsplit(qualified_uri(self.spark, self.location))
+        # A folder without a host is spelt both ``file:/in`` and ``file:///in``.
+        own_uris = [
+            F.concat(F.lit(f"{folder.scheme}:{host}{folder.path.rstrip('/')}/"), encoded_name)
+            for host in ("", f"//{folder.netloc}")
+        ]
+        return rows.where(uri.isin(own_uris)).withColumn("file_name", _percent_decoded(encoded_name))
+
 
 def _numbered(lines: DataFrame) -> DataFrame:
     """Number lines straight off the scan, where each split is read front to back.

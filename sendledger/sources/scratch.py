@@ -1,23 +1,41 @@
 """Intermediate results that have to outlive the executors that computed them."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sendledger.sources.filesystem import literal_path, make_temporary_folder
+from sendledger.sources.filesystem import TemporaryFolder, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that every executor can reach. It lasts as long as the application."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/sendledger-{uuid.uuid4().hex}"
-    make_temporary_folder(spark, folder)
-    return folder
+    """A new, empty folder that every executor can reach.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
+    """
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    _made_in_scope.get([]).append(folder)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in the block at its end, so a stream doesn't pile them up."""
+    folders: list[TemporaryFolder] = []
+    token = _made_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

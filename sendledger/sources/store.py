@@ -20,8 +20,8 @@ from sendledger.schema import ERRORS, FACTS, RUN_LOG, VISITORS, TableSpec
 from sendledger.sources.filesystem import literal_path, matching_paths
 from sendledger.sources.tables import empty_table, read_table
 
-_WRITE_NAME = re.compile(r"(\d+)-(append|replace)-([\w.-]+)")
-_WRITE_GLOB = "[0-9]*-{append,replace}-*"
+_RUN_ID = re.compile(r"[\w.-]+")
+_WRITE_PREFIX_GLOB = "????????-{append,replace}-"
 
 
 class _Write(NamedTuple):
@@ -62,11 +62,11 @@ class Table:
 
     def has_run(self, run_id: str) -> bool:
         """Whether this run's write is complete."""
-        return any(write.run_id == run_id for write in self._completed())
+        return bool(self._completed(literal_path(run_id)))
 
     def read_run(self, run_id: str, schema: StructType | None = None) -> DataFrame:
         """What one run wrote. A ``schema`` reaches columns beyond those of the table."""
-        writes = [write for write in self._completed() if write.run_id == run_id]
+        writes = self._completed(literal_path(run_id))
         if not writes:
             raise FileNotFoundError(f"Run {run_id} has written nothing to {self.folder}")
         return self._read(writes, schema)
@@ -88,18 +88,18 @@ class Table:
         return self._write("replace", run_id, rows)
 
     def _write(self, mode: str, run_id: str, rows: DataFrame) -> DataFrame:
+        if not _RUN_ID.fullmatch(run_id):
+            raise ValueError(f"A run id may hold letters, digits, '_', '.' and '-': {run_id!r}")
         if not self.has_run(run_id):
-            started = matching_paths(self.spark, self.folder, _WRITE_GLOB)
+            started = matching_paths(self.spark, self.folder, f"{_WRITE_PREFIX_GLOB}*")
             last = max((_Write.parse(path.split("/")[-1]).sequence for path in started), default=0)
-            name = _Write(last + 1, mode, run_id).name
-            if not _WRITE_NAME.fullmatch(name):
-                raise ValueError(f"A run id may hold letters, digits, '_', '.' and '-': {run_id!r}")
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.folder}/{name}")
+            writer.parquet(f"{self.folder}/{_Write(last + 1, mode, run_id).name}")
         return self.read_run(run_id, rows.schema)
 
-    def _completed(self) -> list[_Write]:
-        markers = matching_paths(self.spark, self.folder, f"{_WRITE_GLOB}/_SUCCESS")
+    def _completed(self, run_glob: str = "*") -> list[_Write]:
+        pattern = f"{_WRITE_PREFIX_GLOB}{run_glob}/_SUCCESS"
+        markers = matching_paths(self.spark, self.folder, pattern)
         return sorted(_Write.parse(marker.split("/")[-2]) for marker in markers)
 
     def _content(self, before_run: str | None = None) -> tuple[list[_Write], DataFrame | None]:

@@ -86,7 +86,8 @@ def drop_repeats(rows: DataFrame, store: Store, schedule: Schedule = DRAIN) -> S
 
     Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a row sent
     a billion times doesn't land on one task. Its state is the time of the first and the latest
-    batch that held the row, which are equal only at the first sighting.
+    batch that held the row, which are equal only at the first sighting. That state is never
+    evicted, so run it on the RocksDB state store, as ``build_session`` does.
     """
     first_sightings = (
         rows.withColumn("batch_time", F.current_timestamp())

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from sendledger.plans.run import Run, current_stamp
 from sendledger.schema import ERRORS, TABLE_SCHEMAS
 from sendledger.sources.filesystem import literal_path, stream_options
+from sendledger.sources.scratch import scratch_scope
 from sendledger.sources.store import Store
 
 
@@ -58,7 +59,8 @@ def start(
     """
 
     def run_batch(batch: DataFrame, batch_no: int) -> None:
-        handle(batch, Run(job, schedule.clock(), batch_no))
+        with scratch_scope():
+            handle(batch, Run(job, schedule.clock(), batch_no))
 
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
     return (
