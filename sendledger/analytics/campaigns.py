@@ -45,7 +45,8 @@ def engagement_per_day(facts: DataFrame) -> DataFrame:
             (F.sum("opened") / F.sum("sends")).alias("open_rate_7d"),
         )
         .where(F.col("day").isNotNull())
-        .select("day.*", (F.col("day.opened") / F.col("day.sends")).alias("open_rate"), "open_rate_7d")
+        .withColumn("open_rate", F.col("day.opened") / F.col("day.sends"))
+        .select("day.*", "open_rate", "open_rate_7d")
     )
 
 

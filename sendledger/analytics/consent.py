@@ -30,7 +30,7 @@ def suppressed_addresses(facts: DataFrame, mail_domains: DataFrame) -> DataFrame
         .when(F.col("bounced"), "hard_bounce")
         .when(~F.col("accepts_mail"), "refused_domain")
     )
-    flagged_at = F.when(F.col("unsubscribed"), F.col("unsubscribed_at")).otherwise(F.col("bounced_at"))
+    flagged_at = F.expr("if(unsubscribed, unsubscribed_at, bounced_at)")
     return (
         with_domain_verdict(addresses, mail_domains, spread_by=["email"])
         .select("email", reason.alias("reason"), flagged_at.alias("flagged_at"), "last_sent")

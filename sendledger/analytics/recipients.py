@@ -31,10 +31,11 @@ def retention_by_cohort(facts: DataFrame) -> DataFrame:
         )
     )
     address = Window.partitionBy("email")
+    months_since = F.col("month_no") - F.min("month_no").over(address)
     cohorts = (
         months.select(
             month_label(F.min("first_send").over(address)).alias("cohort_month"),
-            (F.col("month_no") - F.min("month_no").over(address)).cast("bigint").alias("months_since"),
+            months_since.cast("bigint").alias("months_since"),
             "opened",
         )
         .groupBy("cohort_month", "months_since")
@@ -113,14 +114,16 @@ def _chain_streaks(stretches: DataFrame, keys: Sequence[str], order: Sequence[st
     has_engaged = F.col("last_engaged_send").isNotNull()
     # Positions count the key's sends from 1.
     opening_end = F.col("before") + F.col("opening_streak")
-    last_engaged_at = F.when(has_engaged, F.col("before") + F.col("sends") - F.col("current_streak"))
+    stretch_end = F.col("before") + F.col("sends")
+    last_engaged_at = F.when(has_engaged, stretch_end - F.col("current_streak"))
+    until_first_engaged = F.min(F.when(has_engaged, opening_end))
     return (
         stretches.withColumn("before", or_zero(F.sum("sends").over(earlier)))
         .withColumn("bridging_streak", opening_end - or_zero(F.max(last_engaged_at).over(earlier)))
         .groupBy(*keys)
         .agg(
             F.sum("sends").alias("sends"),
-            F.coalesce(F.min(F.when(has_engaged, opening_end)), F.sum("sends")).alias("opening_streak"),
+            F.coalesce(until_first_engaged, F.sum("sends")).alias("opening_streak"),
             F.max(F.greatest("longest_streak", "bridging_streak")).alias("longest_streak"),
             (F.sum("sends") - or_zero(F.max(last_engaged_at))).alias("current_streak"),
             F.max("last_engaged_send").alias("last_engaged_send"),

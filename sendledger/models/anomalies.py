@@ -42,7 +42,7 @@ def learn_norms(facts: DataFrame) -> dict[str, Norm]:
 
 
 def score_deliveries(rows: DataFrame, norms: dict[str, Norm]) -> DataFrame:
-    """Each file of raw rows with its shares, its ``anomaly_score`` and the ``reasons`` for alarm."""
+    """Each file of raw rows with its shares, its ``anomaly_score`` and ``reasons`` for alarm."""
     size = F.col("data_rows")
     shares = _count_signals(clean_rows(rows), F.col("file_name")).withColumns(
         {name: F.col(name) / size for name in norms}

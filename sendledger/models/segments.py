@@ -36,7 +36,7 @@ def segment_recipients(facts: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         addresses.groupBy("sends", *_RATES).count().select(F.array(*point).alias("point"), "count")
     )
     distances = [
-        F.struct(sum((x - c) * (x - c) for x, c in zip(point, centre)), F.lit(number).alias("number"))
+        F.struct(_squared_distance(point, centre), F.lit(number).alias("number"))
         for number, centre in enumerate(sorted(_centres(points, segments), key=lambda c: c[1]))
     ]
     nearest = F.array_min(F.array(*distances))["number"] if distances else F.lit(0)
@@ -52,6 +52,10 @@ def _standardised(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
     ]
 
 
+def _squared_distance(point: Sequence[Column], centre: Sequence[float]) -> Column:
+    return sum((value - middle) ** 2 for value, middle in zip(point, centre))
+
+
 def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     if len(few := points.take(segments + 1)) <= segments:
         return [row["point"] for row in few]

@@ -95,7 +95,8 @@ def suggest_fixes(rows: DataFrame, mail_domains: DataFrame) -> DataFrame:
 
 def _with_deletion_variants(domains: DataFrame) -> DataFrame:
     """One row per way to delete up to ``MAX_EDITS`` characters, as the hash ``variant``."""
-    variants = domains.withColumns({"text": F.col("domain_name"), "cut": F.length("domain_name") + 1})
+    name = F.col("domain_name")
+    variants = domains.withColumns({"text": name, "cut": F.length(name) + 1})
     for _ in range(MAX_EDITS):
         # Cuts go from right to left so that each set of them occurs once; 0 cuts nothing.
         cuts = F.sequence(F.lit(0), F.greatest(F.col("cut") - 1, F.lit(0)))

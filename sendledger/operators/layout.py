@@ -125,7 +125,8 @@ def _count_values(rows: DataFrame) -> DataFrame:
 
     # A file has few distinct patterns of kinds, so those are counted before they are taken apart.
     patterns = rows.groupBy("file_name", "kinds").agg(
-        F.count("*").alias("rows"), F.min(F.when(F.col("is_long"), F.col("row_no"))).alias("long_row")
+        F.count("*").alias("rows"),
+        F.min(F.when(F.col("is_long"), F.col("row_no"))).alias("long_row"),
     )
     return (
         patterns.select("*", F.posexplode_outer("kinds").alias("index", "kind"))

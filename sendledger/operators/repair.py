@@ -49,7 +49,8 @@ def salvage(rejected_files: DataFrame, rows: DataFrame) -> Salvage:
     saved = files.join(kept.select("file_name").distinct(), "file_name").select(
         "file_name", "arrived_at", F.lit(None).cast("bigint").alias("size_bytes")
     )
-    headers = saved.select("file_name", F.lit(_FRONT_BLOCK), F.lit(-1), F.lit(",".join(HEADER_NAMES)))
+    header_line = F.lit(",".join(HEADER_NAMES))
+    headers = saved.select("file_name", F.lit(_FRONT_BLOCK), F.lit(-1), header_line)
     return Salvage(
         files.select(*rejected_files.columns, "repairs"),
         lines.where(F.col("reason").isNotNull()).drop("block_no"),
@@ -58,7 +59,7 @@ def salvage(rejected_files: DataFrame, rows: DataFrame) -> Salvage:
 
 
 def _diagnose(files: DataFrame) -> DataFrame:
-    """Work out each file's ``delimiter`` and the ``sources`` (from 1, or 0) of the agreed fields."""
+    """Work out each file's ``delimiter`` and the ``sources`` (from 1, or 0) of its fields."""
     line, names, matches, sources = map(F.col, ("header_line", "names", "matches", "sources"))
     widest = F.greatest(
         *(
@@ -67,7 +68,8 @@ def _diagnose(files: DataFrame) -> DataFrame:
         )
     )
     agreed = agreed_header()
-    matched = F.transform(agreed, lambda name: F.array_position(F.transform(names, _bare), _bare(name)))
+    bare_names = F.transform(names, _bare)
+    matched = F.transform(agreed, lambda name: F.array_position(bare_names, _bare(name)))
 
     def match_or_own_place(match: Column, index: Column) -> Column:
         # In a header of full width, an unknown name stands for the field that belongs there.
@@ -119,7 +121,8 @@ def _rewrite_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
         .when((F.col("row_no") == F.col("data_rows")) & (F.size(fields) < F.size(names)), "cut_off")
         .when(reduce(or_, unreadable), "not_a_number")
     )
-    text = F.when(F.isnull("reason"), join_fields(F.array(*REPORT_COLUMNS))).otherwise(F.col("line_text"))
+    rewritten = join_fields(F.array(*REPORT_COLUMNS))
+    text = F.when(F.col("reason").isNull(), rewritten).otherwise(F.col("line_text"))
     return (
         join_lookup(lines, layouts, ["file_name"], spread_by=["row_no"])
         .withColumn("fields", _split(F.col("line_text")))

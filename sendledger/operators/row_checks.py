@@ -70,7 +70,7 @@ def admitted(rows: DataFrame) -> DataFrame:
 
 
 def refused(rows: DataFrame) -> DataFrame:
-    """The key and raw fields of the rows that have a ``refusal``, which becomes their ``reason``."""
+    """The key and raw fields of the rows that have a ``refusal``, with that as ``reason``."""
     refusal = F.col("refusal")
     return rows.where(refusal != "").select(*ROW_KEY, *REPORT_COLUMNS, refusal.alias("reason"))
 

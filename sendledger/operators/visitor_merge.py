@@ -85,7 +85,8 @@ def merge_visitors(
 
     unmatched = batch.join(joined.where(matched).select(new("email")), "email", "left_anti")
     inserted = with_unique_ids(unmatched, VISITORS.id_column, last_id, ["email"])
-    return existing.union(inserted.withColumn("outcome", F.lit("inserted")).select(existing.columns))
+    inserted = inserted.withColumn("outcome", F.lit("inserted"))
+    return existing.unionByName(inserted.select(existing.columns))
 
 
 def roll_over_counters(stored: DataFrame, as_of: Column) -> DataFrame:

@@ -41,8 +41,9 @@ def _repair(store: Store, checked_files: DataFrame, rows: DataFrame, run: Run) -
         F.count("*").alias("lines_set_aside"),
         F.array_join(F.sort_array(F.collect_set("reason")), ",").alias("set_aside_for"),
     )
-    reloaded = verdicts(store).read_run(run.id).select("file_name", F.col("accepted").alias("salvaged"))
-    facts = store.facts.read_run(run.id).groupBy("file_name").agg(F.count("*").alias("facts_loaded"))
+    reloaded = verdicts(store).read_run(run.id).selectExpr("file_name", "accepted AS salvaged")
+    facts_loaded = F.count("*").alias("facts_loaded")
+    facts = store.facts.read_run(run.id).groupBy("file_name").agg(facts_loaded)
     return (
         outcome.files.select("file_name", error_codes().alias("error_codes"), "repairs")
         .join(left_out, "file_name", "left")

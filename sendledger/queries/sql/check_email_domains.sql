@@ -1,7 +1,7 @@
 SELECT *, domain_status <> 'refused' AS deliverable
 FROM (
   SELECT *,
-         CASE WHEN domain_name IN (SELECT lower(domain_name) FROM mail_domains WHERE NOT accepts_mail)
+         CASE WHEN domain_name IN {{refused_domains}}
               THEN 'refused'
               WHEN domain_name IN (SELECT lower(domain_name) FROM mail_domains WHERE accepts_mail)
               THEN 'accepted'

@@ -7,7 +7,8 @@ FROM (
   SELECT *, arrived_at::DATE - fecha_envio::DATE AS delay,
          EXISTS (FROM visitante AS v
                  WHERE lower(v.email) = lower(r.email)
-                   AND greatest(fecha_envio, fecha_open, fecha_click) < fecha_ultima_visita) AS behind
+                   AND greatest(fecha_envio, fecha_open, fecha_click) < fecha_ultima_visita
+         ) AS behind
   FROM {{typed_rows}} AS r
 )
 GROUP BY ALL

@@ -5,7 +5,9 @@ WITH used AS (
   WHERE email_valid
   GROUP BY ALL
 ), good AS (
-  SELECT lower(domain_name) AS suggestion FROM mail_domains GROUP BY ALL HAVING bool_and(accepts_mail)
+  SELECT lower(domain_name) AS suggestion FROM mail_domains
+  GROUP BY ALL
+  HAVING bool_and(accepts_mail)
 ), pairs AS (
   SELECT *, list_distinct(string_split(domain_name || suggestion, '')) AS alphabet
   FROM used, good

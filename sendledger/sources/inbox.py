@@ -153,7 +153,8 @@ class DropFolder:
             F.concat(F.lit(f"{folder.scheme}:{host}{folder.path.rstrip('/')}/"), encoded_name)
             for host in ("", f"//{folder.netloc}")
         ]
-        return rows.where(uri.isin(own_uris)).withColumn("file_name", _percent_decoded(encoded_name))
+        name = _percent_decoded(encoded_name)
+        return rows.where(uri.isin(own_uris)).withColumn("file_name", name)
 
 
 def _numbered(lines: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     values = {name: f"`{name}`" for name in rows.columns}
     return rows.selectExpr(
         *(
-            f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) `{field.name}`"
+            f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()})"
+            f" AS `{field.name}`"
             for field in schema
         )
     )

@@ -46,7 +46,9 @@ def hourly_activity(store: Store) -> Table:
     return store.table("hourly_activity", struct_of(hour_start=TIME, **counts))
 
 
-def keep_visitors_current(rows: DataFrame, store: Store, schedule: Schedule = DRAIN) -> StreamingQuery:
+def keep_visitors_current(
+    rows: DataFrame, store: Store, schedule: Schedule = DRAIN
+) -> StreamingQuery:
     """Fold each batch into the visitor table. Visit times only ever move apart."""
 
     def upsert(batch: DataFrame, run: Run) -> None:
@@ -104,7 +106,9 @@ def drop_repeats(rows: DataFrame, store: Store, schedule: Schedule = DRAIN) -> S
     return start("repeats", first_sightings, store, append, schedule, output_mode="update")
 
 
-def count_hourly_activity(rows: DataFrame, store: Store, schedule: Schedule = DRAIN) -> StreamingQuery:
+def count_hourly_activity(
+    rows: DataFrame, store: Store, schedule: Schedule = DRAIN
+) -> StreamingQuery:
     """Refresh ``hourly_activity`` after every batch. The state is one row per hour."""
     hours = (
         parse_times(rows)

@@ -41,7 +41,8 @@ ADDRESSES = [
     *("f@dead.example", "g@mixed.example", "h@sub.dead.example", f"i@x.{WIDE_LETTER}", "j@1.2a"),
     *("k@host.TEST", "k@test.example", "l@nodot", "m@-x.example", "n@x-.example", "o@x.example."),
     *("p@x..example", "q@x.123", "r@", "@x.example", ".s@x.example", "t..t@x.example", "u@@x.y"),
-    *("v v@x.example", " w@x.example", "w@x.example\n", "no-at-sign", "", "-", "NaN", "z@ail.example"),
+    *("v v@x.example", " w@x.example", "w@x.example\n", "no-at-sign", "", "-", "NaN"),
+    "z@ail.example",
     *(f"{'a' * 64}@x.example", f"{'a' * 65}@x.example", f"{WIDE_LETTER * 64}@x.example"),
     *(f"a@{'b' * 63}.example", f"a@{'b' * 64}.example", f"a@x.{'b' * 63}", f"a@x.{'b' * 64}"),
     *(f"{'a' * 60}@{'b' * 32}.example", f"{'a' * 60}@{'b' * 31}.example"),
@@ -53,8 +54,9 @@ DATE_TEXTS = [
     *("31/12/9999 23:59", "26/05/2024 12:00", "02/05/2024 12:00", None, "", "-", "NaN"),
 ]
 BAD_DATE_TEXTS = [
-    *("29/02/2023 10:00", "01/13/2024 10:00", "01/01/2024 24:00", "01/01/2024 10:60", "0/1/2024 1:1"),
-    *("01/01/0000 10:00", "01/01/24 10:00", "01/01/2024 10:00:00", "01/01/2024", "2024-01-01 10:00"),
+    *("29/02/2023 10:00", "01/13/2024 10:00", "01/01/2024 24:00", "01/01/2024 10:60"),
+    *("0/1/2024 1:1", "01/01/0000 10:00", "01/01/24 10:00", "01/01/2024 10:00:00"),
+    *("01/01/2024", "2024-01-01 10:00"),
     *(" 01/01/2024 10:00", "01/01/2024 10:00\n", "01/01/2024  10:00", "٠١/01/2024 10:00", "N/A"),
 ]
 COUNTER_TEXTS = ["0", "1", "12", "+2", "-1", " 3 ", "007", "2147483647", "-2147483648", None, "-"]
@@ -184,7 +186,8 @@ def _report_row(dice: random.Random, index: int) -> dict:
         "arrived_at": datetime(2024, 6, 2, 23, 59) + timedelta(days=file_no % 3),
     }
     if index % 8 == 0:
-        return place | {"email": dice.choice([None, HOT_ADDRESS]), "baja": dice.choice([None, "NaN"])}
+        repeated = {"email": dice.choice([None, HOT_ADDRESS]), "baja": dice.choice([None, "NaN"])}
+        return place | repeated
     dates = DATE_TEXTS + (BAD_DATE_TEXTS if file_no > 6 else [])
     counters = COUNTER_TEXTS * 12 + BAD_COUNTER_TEXTS
     return (
@@ -205,7 +208,8 @@ def _event_time(dice: random.Random) -> datetime | None:
 
 
 def _load_time(dice: random.Random) -> dict:
-    day = datetime(2024, 3, 10) + timedelta(days=dice.choice([-9, 0, 1, 4]), hours=dice.choice([0, 2]))
+    days, hours = dice.choice([-9, 0, 1, 4]), dice.choice([0, 2])
+    day = datetime(2024, 3, 10) + timedelta(days=days, hours=hours)
     moment = day + timedelta(minutes=5 * dice.randrange(-3, 4), microseconds=dice.choice([0, 0, 1]))
     return {"created_at": moment, "updated_at": moment}
 
@@ -226,7 +230,7 @@ def _fact(dice: random.Random, index: int) -> dict:
 
 
 def _visitors(dice: random.Random) -> list[dict]:
-    emails = ["Hot@mail.example", "ana@mail.example", "PEÑA@correo.example", "no-at-sign", "gone@x.y"]
+    emails = ["Hot@mail.example", "ana@mail.example", "PEÑA@correo.example", "no-at-sign", "g@x.y"]
     emails += [f"U{number}@mail.example" for number in range(30)]
     updates = [datetime(2024, 6, 10, 6), datetime(2024, 5, 31), datetime(2023, 6, 1)]
     return [

@@ -34,7 +34,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, same types and the same rows in any order."""
     assert actual.column_names == expected.column_names
-    assert list(map(_plain_type, actual.schema.types)) == list(map(_plain_type, expected.schema.types))
+    assert _plain_types(actual) == _plain_types(expected)
     found, wanted = _sorted_rows(actual), _sorted_rows(expected)
     for row, other in zip(found, wanted):
         assert all(map(_same_value, row, other)), f"found {row}, expected {other}"
@@ -51,8 +51,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def _plain_type(data_type: pa.DataType) -> pa.DataType:
-    return pa.list_(data_type.value_type) if pa.types.is_list(data_type) else data_type
+def _plain_types(table: pa.Table) -> list[pa.DataType]:
+    return [pa.list_(t.value_type) if pa.types.is_list(t) else t for t in table.schema.types]
 
 
 def _same_value(left: object, right: object) -> bool:

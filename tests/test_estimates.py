@@ -65,13 +65,15 @@ def test_rolling_openers(spark, data_dir):
         return len({email for age in range(span) for email in days.get(day - timedelta(age), ())})
 
     assert rows_of(estimates.approx_rolling_openers(spark, data_dir)) == [
-        (day, len(days[day]), about(openers(day, 7)), about(openers(day, 30))) for day in sorted(days)
+        (day, len(days[day]), about(openers(day, 7)), about(openers(day, 30)))
+        for day in sorted(days)
     ]
 
 
 def test_open_delay_quantiles(spark, data_dir):
     delays = defaultdict(list)
-    for email, sent, opened_at in read(data_dir, "estadistica", "email", "fecha_envio", "fecha_open"):
+    facts = read(data_dir, "estadistica", "email", "fecha_envio", "fecha_open")
+    for email, sent, opened_at in facts:
         if sent and opened_at and opened_at >= sent:
             for group in ("ALL", email.lower().rpartition("@")[2] if "@" in email else ""):
                 delays[group].append((opened_at - sent) // timedelta(minutes=1))
@@ -81,7 +83,8 @@ def test_open_delay_quantiles(spark, data_dir):
     for group, count, *quantiles in found:
         assert quantiles == sorted(quantiles)
         for share, minutes in zip((0.5, 0.9, 0.99), quantiles):
-            lowest, highest = math.floor((share - 0.005) * count), math.ceil((share + 0.005) * count)
+            lowest = math.floor((share - 0.005) * count)
+            highest = math.ceil((share + 0.005) * count)
             assert minutes in sorted(delays[group])[max(lowest, 1) - 1 : highest]
 
 

@@ -22,7 +22,8 @@ from tests.support import rows_of
 
 def area_under_roc(scores, outcomes):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    ranked_right = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return ranked_right / (positives * negatives)
 
 
 def log_loss(chances, outcomes):
@@ -45,7 +46,8 @@ def test_open_chances_beat_the_smoothed_rate_of_the_address(spark, data_root, tm
     scored = later.merge(scores, on=["id_estadistica", "opened"])
     assert len(scored) == len(later) == len(scores)
     past = history.groupby("email").opened.agg(["sum", "count"]).reindex(scored.email, fill_value=0)
-    baseline = ((past["sum"] + 2 * history.opened.mean()) / (past["count"] + 2)).set_axis(scored.index)
+    smoothed = (past["sum"] + 2 * history.opened.mean()) / (past["count"] + 2)
+    baseline = smoothed.set_axis(scored.index)
     chances, outcomes = scored.open_probability, scored.opened
     assert area_under_roc(chances, outcomes) > area_under_roc(baseline, outcomes)
     assert log_loss(chances, outcomes) < log_loss(baseline, outcomes)
@@ -71,7 +73,10 @@ def test_unsubscribe_risk_beats_counting_unopened_emails(spark, data_root):
 
 @pytest.mark.parametrize(
     ("score", "columns"),
-    [(score_opens, ("id_estadistica", "open_probability")), (score_unsubscribes, ("email", "risk"))],
+    [
+        (score_opens, ("id_estadistica", "open_probability")),
+        (score_unsubscribes, ("email", "risk")),
+    ],
 )
 def test_later_outcomes_never_change_a_score(spark, sample_dir, score, columns):
     facts = read_table(spark, sample_dir, "estadistica")

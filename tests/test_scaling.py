@@ -61,7 +61,7 @@ def test_unique_ids_are_distinct_close_and_repeatable(spark):
 
 @pytest.mark.parametrize("edges_per_task", [0, 100])
 def test_components_of_a_long_chain_a_star_and_a_ring(spark, edges_per_task):
-    chain, star, ring = ([f"{kind}{n:03}" for n in range(150)] for kind in ("chain", "star", "ring"))
+    chain, star, ring = ([f"{initial}{n:03}" for n in range(150)] for initial in "csr")
     edges = [*pairwise(chain), *((star[9], tip) for tip in star), *pairwise(ring * 2), ("a", "")]
     random.Random(1).shuffle(edges)
 

@@ -49,7 +49,7 @@ def test_a_failed_write_is_invisible_and_can_be_retried(spark, store):
 def test_files_without_a_success_marker_do_not_count(spark, store):
     table = store.table("numbers")
     table.append("a", spark.range(2))
-    writer = spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer = spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.parquet(f"{table.folder}/00000002-append-b")
     assert not table.has_run("b")
     assert ids(table.read()) == [0, 1]

@@ -35,7 +35,10 @@ def crash_and_restart(start_stream):
         write(*arguments)
         raise OSError("lost before the batch was committed")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+    with (
+        pytest.MonkeyPatch.context() as patch,
+        pytest.raises(StreamingQueryException, match="lost"),
+    ):
         patch.setattr(Table, "_write", write_and_fail)
         start_stream().awaitTermination()
     start_stream().awaitTermination()
@@ -98,7 +101,8 @@ def test_a_late_error_joins_two_incidents(spark, store, tmp_path):
 
     def errors(*entries):
         rows = [
-            {"id_error": n, "name_register": file, "created_at": at(minute), "message_error": f"m{n}"}
+            {"id_error": n, "created_at": at(minute)}
+            | {"name_register": file, "message_error": f"m{n}"}
             for n, file, minute in entries
         ]
         return pa.Table.from_pylist(rows, pa.schema(SCHEMAS["errores"]))
