@@ -29,7 +29,9 @@ class Norm:
     def score(self, share: Column, rows: Column) -> Column:
         """How many standard deviations a share of so many rows lies from the usual one."""
         # On the arcsine scale the chance variation is the same for rare and common signals.
-        distance = F.asin(F.sqrt(share)) - math.asin(math.sqrt(self.share))
+        # Anscombe's correction keeps that true for counts near zero.
+        corrected = (share * rows + 3 / 8) / (rows + 3 / 4)
+        distance = F.asin(F.sqrt(corrected)) - math.asin(math.sqrt(self.share))
         return 2 * distance / F.sqrt(1 / rows + self.correlation)
 
 
