@@ -28,7 +28,8 @@ def adjusted_open_rates(facts: DataFrame, iterations: int = ITERATIONS) -> DataF
     domain = Window.partitionBy("domain_name")
     exposure = F.sum(F.col("sends") * F.col("factor"))
     factors = None
-    with cached(cells.repartition("domain_name")) as by_domain:
+    # A cached shuffle isn't coalesced, so it gets only as many partitions as the cells fill.
+    with cached(cells.repartition(len(cells.inputFiles()), "domain_name")) as by_domain:
         for _ in range(iterations - 1):
             rate = _ratio(F.sum("opened").over(domain), exposure.over(domain))
             per_day = (

@@ -6,7 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from sendledger.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from sendledger.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
 from sendledger.sources.store import Store
 from tests.support import rows_of
 
@@ -76,6 +81,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        inside = scratch_folder(spark)
+    assert (Path(before).exists(), Path(inside).exists()) == (True, False)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):

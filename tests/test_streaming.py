@@ -125,7 +125,7 @@ def test_a_late_error_joins_two_incidents(spark, store, tmp_path):
 
 def test_a_watched_folder_loads_every_report_once(spark, store, tmp_path):
     def watch():
-        return watch_drop_folder(store, folder, schedule=SCHEDULE)
+        return watch_drop_folder(store, folder)
 
     folder = drop(spark, tmp_path / "in", {"report 1.txt": FIRST, "old/report_0.txt": FIRST})
     crash_and_restart(watch)
