@@ -24,6 +24,9 @@ _LINE_IN_TASK_MASK = 2**33 - 1
 _LISTING_OPTIONS = {
     "pathGlobFilter": f"{REPORT_PREFIX}*{REPORT_SUFFIX}",
     "recursiveFileLookup": "true",
+    # On a mounted folder, Hadoop's search for checksum files fails on any name with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
 }
 
 

@@ -59,7 +59,7 @@ def keep_visitors_current(
 
 
 def route_rows(
-    rows: DataFrame, mail_domains: DataFrame, store: Store, schedule: Schedule = DRAIN
+    rows: DataFrame, store: Store, schedule: Schedule = DRAIN, mail_domains: DataFrame | None = None
 ) -> StreamingQuery:
     """Send each row to exactly one ``outlet``.
 

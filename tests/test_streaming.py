@@ -71,7 +71,7 @@ def test_visitors_do_not_depend_on_batches(spark, tmp_path, odd_dir, feed_rows):
 
 def test_each_row_reaches_exactly_one_outlet(spark, store, odd_dir, feed_rows):
     lookups = read_table(spark, odd_dir, "mail_domains")
-    feed_rows(lambda rows: row_jobs.route_rows(rows, lookups, store, SCHEDULE))
+    feed_rows(lambda rows: row_jobs.route_rows(rows, store, SCHEDULE, lookups))
     for name in row_jobs.OUTLETS:
         source = "report_rows" if name == row_jobs.QUARANTINE else "{{clean_report_rows}}"
         expected = sql.expand(
