@@ -18,6 +18,7 @@ def check(spark, name, data_dir):
     return result
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables(spark, sample_dir, name):
     check(spark, name, sample_dir)
@@ -30,6 +31,7 @@ def test_on_odd_rows_with_salted_joins_and_many_slices(spark, odd_dir, name, cap
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", STATED)
 def test_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
