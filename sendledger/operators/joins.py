@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 2_000
@@ -28,11 +28,13 @@ def join_lookup(
     if _under_broadcast_threshold(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
+    # Equal keys of different types, such as int and bigint, must hash alike on both sides.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot_keys = F.broadcast(_hot_keys(rows, key_hash))
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left")
+        return side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
 
     spread = with_salt_count(rows).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     copies = with_salt_count(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -43,14 +45,14 @@ def join_lookup(
     )
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """At most ``MAX_HOT_KEYS`` pairs of numbers: a key's hash and how many salts it gets.
 
     Any key left out holds less than one in ``MAX_HOT_KEYS`` of the rows and joins unsalted.
     """
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
     return (
-        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        rows.groupBy(key_hash.alias("_key_hash"))
         .count()
         .where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), "_key_hash")

@@ -7,7 +7,7 @@ from sendledger.operators.screening import DEFAULT_RULES, LoadRules
 from sendledger.plans.load import run_load
 from sendledger.plans.run import Run
 from sendledger.sources.archive import Archive
-from sendledger.sources.inbox import DropFolder
+from sendledger.sources.drop_folder import DropFolder
 from sendledger.sources.store import Store
 from sendledger.streaming.runner import DRAIN, Schedule, start
 

@@ -23,7 +23,7 @@ def physical_plan(rows, capsys):
 @pytest.fixture
 def skewed(spark):
     key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 10 > 0 THEN id END AS key"
-    table = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS value")
+    table = spark.range(0, 3000, 2).selectExpr("int(id) AS key", "-id AS value")
     return spark.range(3000).selectExpr("id", key), table
 
 
