@@ -8,7 +8,7 @@ from sendledger.analytics import campaigns, consent, domain_rates, households, r
 from sendledger.plans import publishing
 from sendledger.plans.run import Run
 from sendledger.queries.defaults import RUN_STAMP, scratch_store
-from sendledger.sources.tables import read_table
+from sendledger.sources.store import read_table
 
 
 def daily_engagement(spark: SparkSession, data_dir: str, stamp: datetime = RUN_STAMP) -> DataFrame:

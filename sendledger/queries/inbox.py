@@ -14,7 +14,7 @@ from sendledger.queries.defaults import RUN_STAMP, scratch_store
 from sendledger.schema import REPORT_COLUMNS, ROW_KEY, VISITOR_COLUMNS
 from sendledger.sources.inbox import Inbox, read_landed_files
 from sendledger.sources.scratch import materialize
-from sendledger.sources.tables import read_table
+from sendledger.sources.store import read_table
 
 
 def discover_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from sendledger.plans import fact_jobs
 from sendledger.plans.run import Run
 from sendledger.queries.defaults import RUN_STAMP, scratch_store
 from sendledger.schema import REPORT_COLUMNS, ROW_KEY
-from sendledger.sources.tables import read_table
+from sendledger.sources.store import read_table
 
 
 def flag_valid_email(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from sendledger.plans import visitor_jobs
 from sendledger.plans.run import Run
 from sendledger.queries.defaults import LAST_STORED_LOAD, RUN_STAMP, scratch_store
 from sendledger.schema import VISITOR_COLUMNS
-from sendledger.sources.tables import read_table
+from sendledger.sources.store import read_table
 
 
 def visitor_summary(spark: SparkSession, data_dir: str, stamp: datetime = RUN_STAMP) -> DataFrame:

@@ -21,6 +21,12 @@ def stream_options(max_files_per_batch: int | None) -> dict[str, str]:
     return options
 
 
+def qualified_path(spark: SparkSession, location: str) -> str:
+    """The location with its file system and from the root, as Spark's readers take it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def qualified_uri(spark: SparkSession, location: str) -> str:
     """The absolute, percent-encoded URI of a location."""
     file_system, path = _resolve(spark, location)

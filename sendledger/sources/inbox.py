@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendledger.sources.scratch import materialize
-from sendledger.sources.tables import read_table
+from sendledger.sources.store import read_table
 
 REPORT_PREFIX = "report"
 REPORT_SUFFIX = ".txt"

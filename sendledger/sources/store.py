@@ -16,10 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sendledger.schema import ERRORS, FACTS, RUN_LOG, VISITORS, TableSpec
-from sendledger.sources.filesystem import literal_path, matching_paths
-from sendledger.sources.tables import empty_table, read_table
-
+from sendledger.schema import (
+    ERRORS,
+    FACTS,
+    RUN_LOG,
+    STORED_TABLES,
+    TABLE_SCHEMAS,
+    TEXT,
+    VISITORS,
+    TableSpec,
+    struct_of,
+)
+from sendledger.sources.filesystem import literal_path, matching_paths, qualified_path
+from sendledger.sources.tables import empty_table
+
+_FIRST_USE = "first-use"
 _RUN_ID = re.compile(r"[\w.-]+")
 _WRITE_PREFIX_GLOB = "????????-{append,replace}-"
 
@@ -125,6 +136,16 @@ class Store:
         self.folder = folder.rstrip("/")
         self.history_dir = history_dir
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, history_dir: str | None = None) -> "Store":
+        """A lasting store, which remembers the history that it was first opened with."""
+        wanted = qualified_path(spark, history_dir) if history_dir else None
+        record = spark.range(0, 1, 1, 1).select(F.lit(wanted).cast(TEXT).alias("history_dir"))
+        recorded = _origin(spark, folder).append(_FIRST_USE, record).first()["history_dir"]
+        if wanted and wanted != recorded:
+            raise ValueError(f"The history of {folder} is {recorded}, not {wanted}")
+        return cls(spark, folder, recorded)
+
     def table(self, name: str, schema: StructType | None = None) -> Table:
         """A table that starts empty, such as a quarantine or a dashboard feed."""
         return Table(self.spark, f"{self.folder}/{name}", schema)
@@ -153,3 +174,29 @@ class Store:
     def run_log(self) -> Table:
         """One row per finished load."""
         return self.stored(RUN_LOG)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a data folder, with its declared schema.
+
+    A data folder has a ``<name>.parquet`` per table. The folder of a lasting store serves as
+    one too, with the current content of its four tables.
+    """
+    origin = _origin(spark, data_dir)
+    for spec in STORED_TABLES:
+        if spec.name == name and origin.has_run(_FIRST_USE):
+            return Store(spark, data_dir, origin.read().first()["history_dir"]).stored(spec).read()
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_parquet_location(data_dir, name))
+
+
+def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``<name>.parquet`` with the columns and types that its files have."""
+    return spark.read.parquet(_parquet_location(data_dir, name))
+
+
+def _parquet_location(data_dir: str, name: str) -> str:
+    return literal_path(f"{data_dir}/{name}.parquet")
+
+
+def _origin(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, f"{folder}/origin", struct_of(history_dir=TEXT))

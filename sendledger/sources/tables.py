@@ -1,22 +1,9 @@
-"""Tables that lie side by side in a data folder, one ``<name>.parquet`` each."""
+"""Fit DataFrames to a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sendledger.schema import TABLE_SCHEMAS
-from sendledger.sources.filesystem import literal_path
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_location(data_dir, name))
-
-
-def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder with the columns and types that its files have."""
-    return spark.read.parquet(_location(data_dir, name))
-
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Pick and cast the schema's columns by name. Those that the rows lack are null."""
@@ -33,7 +20,3 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer can drop from joins and unions."""
     return conform(spark.range(0), schema).where(F.lit(False))
-
-
-def _location(data_dir: str, name: str) -> str:
-    return literal_path(f"{data_dir}/{name}.parquet")

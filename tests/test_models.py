@@ -14,8 +14,7 @@ from sendledger.plans import scoring
 from sendledger.plans.run import Run
 from sendledger.queries import estimates
 from sendledger.queries.defaults import RUN_STAMP, TRAINING_CUTOFF
-from sendledger.sources.store import Store
-from sendledger.sources.tables import read_table
+from sendledger.sources.store import Store, read_table
 from tests.odd_tables import write_tables
 from tests.support import rows_of
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from sendledger.sources.scratch import (
     SHARED_FOLDER_SETTING,
@@ -12,7 +13,7 @@ from sendledger.sources.scratch import (
     scratch_folder,
     scratch_scope,
 )
-from sendledger.sources.store import Store
+from sendledger.sources.store import Store, read_table
 from tests.support import rows_of
 
 
@@ -75,6 +76,18 @@ def test_history_is_read_in_place_and_left_alone(spark, tmp_path, odd_dir):
     assert {file: file.read_bytes() for file in Path(odd_dir).iterdir()} == before
 
 
+def test_a_lasting_store_remembers_its_history_and_serves_as_a_data_folder(
+    spark, tmp_path, odd_dir, empty_dir
+):
+    errors = Store.open(spark, str(tmp_path), odd_dir).errors
+    errors.append("a", errors.read().where("id_error = 1000").withColumn("id_error", F.lit(2**40)))
+
+    assert Store.open(spark, str(tmp_path)).errors.read().count() == 201
+    assert read_table(spark, str(tmp_path), "errores").count() == 201
+    with pytest.raises(ValueError, match="history"):
+        Store.open(spark, str(tmp_path), empty_dir)
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files

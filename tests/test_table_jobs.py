@@ -9,8 +9,7 @@ from sendledger.plans.run import Run
 from sendledger.queries import sql
 from sendledger.queries.defaults import RUN_STAMP
 from sendledger.schema import ERRORS, FACTS, VISITOR_COLUMNS
-from sendledger.sources.store import Store
-from sendledger.sources.tables import read_table
+from sendledger.sources.store import Store, read_table
 from tests.support import assert_same_table, rows_of, run_sql
 
 RUN = Run("job", RUN_STAMP + timedelta(hours=1))
