@@ -1,30 +1,26 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendledger.operators.joins import join_lookup
 from sendledger.sources.scratch import materialize
 
-EDGES_PER_TASK = 50_000
 
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected ``(a, b)`` edges a ``leader`` shared by its component.
 
     In each pass every node merges into its neighbour of least hash, or stays if it is the
     least itself. That shrinks any component by a constant factor on average, so the number of
-    passes is logarithmic even for a long chain. Once the remaining edges are counted to fit
-    one task, a union-find saves the last passes.
+    passes is logarithmic even for a long chain, and each has less to do than the one before.
     """
     edges = materialize(_without_loops_and_repeats(edges))
-    merges = []
-    while edges.count() > edges_per_task:
+    merges = [materialize(_choose_leaders(edges, seed=0))]
+    while not (edges := materialize(_contract(edges, merges[-1]))).isEmpty():
         merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
 
-    leaders = materialize(_union_find(edges))
+    # From the last pass back to the first, each node takes over where its leader ended up.
+    leaders = merges.pop()
     for merge in reversed(merges):
         onwards = leaders.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
         leaders = materialize(
@@ -56,20 +52,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         edges = join_lookup(edges, of_end, [end], spread_by=["edge_hash"])
         edges = edges.drop(end).withColumnRenamed("leader", end)
     return _without_loops_and_repeats(edges)
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def label(remaining: pa.Table) -> pa.Table:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parent
-            return node
-
-        for a, b in zip(remaining["a"].to_pylist(), remaining["b"].to_pylist()):
-            parents[root(a)] = root(b)
-        return pa.table({"node": list(parents), "leader": [root(node) for node in parents]})
-
-    return edges.groupBy().applyInArrow(label, "node string, leader string")

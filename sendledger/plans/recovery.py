@@ -1,5 +1,7 @@
 """Give rejected reports a second chance."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,12 @@ from sendledger.sources.inbox import Inbox
 from sendledger.sources.store import Store
 
 
-def repair_run(store: Store, rejecting_run_id: str, run: Run) -> DataFrame:
-    """Like ``repair_inbox``, for exactly the reports that an earlier run backed up and rejected."""
+def repair_run(store: Store, rejecting_run_id: str, stamp: datetime) -> DataFrame:
+    """Like ``repair_inbox``, for exactly the reports that an earlier run backed up and rejected.
+
+    The repair is named after that run, so asking for it again never loads them a second time.
+    """
+    run = Run(f"repair-{rejecting_run_id}", stamp, batch_no=0)
     reports = parse_reports(Archive(store).open(rejecting_run_id))
     checked = verdicts(store).read_run(rejecting_run_id).select("file_name", "accepted", "errors")
     return _repair(store, reports.files.join(checked, "file_name"), reports.rows, run)

@@ -59,16 +59,13 @@ def test_unique_ids_are_distinct_close_and_repeatable(spark):
     assert rows_of(with_unique_ids(rows.repartition(3), "new_id", 2**40, ["id"])) == numbered
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 100])
-def test_components_of_a_long_chain_a_star_and_a_ring(spark, edges_per_task):
+def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain, star, ring = ([f"{initial}{n:03}" for n in range(150)] for initial in "csr")
     edges = [*pairwise(chain), *((star[9], tip) for tip in star), *pairwise(ring * 2), ("a", "")]
     random.Random(1).shuffle(edges)
 
     found = defaultdict(list)
-    for node, leader in rows_of(
-        connected_components(spark.createDataFrame(edges, ["a", "b"]), edges_per_task)
-    ):
+    for node, leader in rows_of(connected_components(spark.createDataFrame(edges, ["a", "b"]))):
         found[leader].append(node)
 
     assert sorted(found.values()) == [["", "a"], chain, ring, star]
