@@ -7,6 +7,8 @@ from sendledger.functions.emails import address_key
 from sendledger.functions.values import list_items
 from sendledger.operators.components import connected_components
 from sendledger.operators.joins import join_lookup
+from sendledger.operators.ordering import with_unique_ids
+from sendledger.sources.scratch import materialize
 
 PROXY_ABOVE = 20
 
@@ -18,28 +20,23 @@ def group_by_shared_ips(facts: DataFrame, proxy_above: int = PROXY_ABOVE) -> Dat
     ``proxy_above`` addresses is a proxy and says nothing about who lives together.
     """
     email = address_key().alias("email")
+    nodes = materialize(with_unique_ids(facts.select(email).distinct(), "node", 0, ["email"]))
     uses = facts.select(email, F.explode(list_items(F.col("ips"))).alias("ip")).distinct()
+    uses = materialize(uses.join(nodes, "email").drop("email"))
     shared = (
         uses.groupBy("ip")
-        .agg(F.min("email").alias("hub"), F.count("*").alias("addresses"))
+        .agg(F.min("node").alias("hub"), F.count("*").alias("addresses"))
         .where(F.col("addresses").between(2, proxy_above))
     )
     # A star around one address connects as much as all pairs would.
-    edges = join_lookup(uses, shared, ["ip"], spread_by=["email"]).select(
-        F.col("email").alias("a"), F.col("hub").alias("b")
+    edges = join_lookup(uses, shared, ["ip"], spread_by=["node"]).select(
+        F.col("node").alias("a"), F.col("hub").alias("b")
+    )
+    members = nodes.join(connected_components(edges), "node", "left").withColumn(
+        "leader", F.coalesce("leader", "node")
     )
-    members = connected_components(edges).withColumnRenamed("node", "email")
     groups = members.groupBy("leader").agg(
         F.min("email").alias("group_email"), F.count("*").alias("group_size")
     )
-    linked = join_lookup(members, groups, ["leader"], spread_by=["email"])
-    return (
-        facts.select(email)
-        .distinct()
-        .join(linked, "email", "left")
-        .select(
-            "email",
-            F.coalesce("group_email", "email").alias("group_email"),
-            F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        )
-    )
+    linked = join_lookup(members, groups, ["leader"], spread_by=["node"])
+    return linked.select("email", "group_email", "group_size")

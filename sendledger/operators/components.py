@@ -1,23 +1,36 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendledger.operators.joins import join_lookup
+from sendledger.shipping import ship_package
 from sendledger.sources.scratch import materialize
 
+EDGES_PER_TASK = 500_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give each ``node`` of the undirected ``(a, b)`` edges a ``leader`` shared by its component.
 
-    In each pass every node merges into its neighbour of least hash, or stays if it is the
-    least itself. That shrinks any component by a constant factor on average, so the number of
-    passes is logarithmic even for a long chain, and each has less to do than the one before.
+    Nodes are longs. Each pass deals the edges evenly into parts, whatever a node's degree, and
+    every node merges into the node of least hash that some part connects it to. That shrinks any
+    component by a constant factor on average, so the number of passes is logarithmic even for a
+    long chain, and each has less to do than the one before.
     """
-    edges = materialize(_without_loops_and_repeats(edges))
-    merges = [materialize(_choose_leaders(edges, seed=0))]
-    while not (edges := materialize(_contract(edges, merges[-1]))).isEmpty():
-        merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
+    ship_package(edges.sparkSession)
+    merges: list[DataFrame] = []
+    while True:
+        edges = materialize(_without_loops_and_repeats(edges))
+        parts = max(1, math.ceil(edges.count() / edges_per_task))
+        merges.append(materialize(_choose_leaders(edges, parts, seed=len(merges))))
+        if parts == 1:
+            break
+        edges = _contract(edges, merges[-1])
 
     # From the last pass back to the first, each node takes over where its leader ended up.
     leaders = merges.pop()
@@ -31,18 +44,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return leaders
 
 
+def least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each node from 0 to ``size``, the least node that the edges at hand connect it to."""
+    roots = np.arange(size)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+        a, b = roots[a], roots[b]
+        a, b = a[a != b], b[a != b]
+    return roots
+
+
 def _without_loops_and_repeats(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("leader")) for end in "ab")
+def _choose_leaders(edges: DataFrame, parts: int, seed: int) -> DataFrame:
+    draws = {f"draw_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"}
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("least"))
+        edges.withColumns({"part": F.pmod(F.xxhash64("a", "b"), F.lit(parts)), **draws})
+        .groupBy("part")
+        .applyInArrow(_leaders_within_part, "node long, leader long, draw long")
         .groupBy("node")
-        .agg(F.min("least")["leader"].alias("leader"))
+        .agg(F.min_by("leader", "draw").alias("leader"))
+    )
+
+
+def _leaders_within_part(edges: pa.Table) -> pa.Table:
+    # Hashing a long is one-to-one, so a node's draw can stand for the node.
+    draws, first, ends = np.unique(
+        np.concatenate([edges["draw_a"], edges["draw_b"]]), return_index=True, return_inverse=True
     )
+    nodes = np.concatenate([edges["a"], edges["b"]])[first]
+    roots = least_connected(*np.split(ends, 2), len(nodes))
+    return pa.table({"node": nodes, "leader": nodes[roots], "draw": draws[roots]})
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -51,4 +88,4 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         of_end = leaders.withColumnRenamed("node", end)
         edges = join_lookup(edges, of_end, [end], spread_by=["edge_hash"])
         edges = edges.drop(end).withColumnRenamed("leader", end)
-    return _without_loops_and_repeats(edges)
+    return edges

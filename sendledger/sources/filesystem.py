@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,13 @@ def input_files(scan: DataFrame) -> DataFrame:
     return DataFrame(listing, spark).toDF("file_path")
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file. Fails if it exists."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 class TemporaryFolder:
     """A folder made here under a fresh name. It goes when the application ends, at the latest."""
 

@@ -20,7 +20,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
     """
-    folder = TemporaryFolder(spark, _shared_folder(spark))
+    folder = TemporaryFolder(spark, shared_folder(spark))
     _made_in_scope.get([]).append(folder)
     return folder.location
 
@@ -60,7 +60,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for scratch data. A local session needn't name one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:

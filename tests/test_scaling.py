@@ -59,16 +59,18 @@ def test_unique_ids_are_distinct_close_and_repeatable(spark):
     assert rows_of(with_unique_ids(rows.repartition(3), "new_id", 2**40, ["id"])) == numbered
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
-    chain, star, ring = ([f"{initial}{n:03}" for n in range(150)] for initial in "csr")
-    edges = [*pairwise(chain), *((star[9], tip) for tip in star), *pairwise(ring * 2), ("a", "")]
-    random.Random(1).shuffle(edges)
+@pytest.mark.parametrize("edges_per_task", [40, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, edges_per_task):
+    nodes = random.Random(1).sample(range(-(2**60), 2**60), 452)
+    chain, star, ring, pair = nodes[:150], nodes[150:300], nodes[300:450], nodes[450:]
+    edges = [*pairwise(chain), *((star[9], tip) for tip in star), *pairwise(ring * 2), tuple(pair)]
 
     found = defaultdict(list)
-    for node, leader in rows_of(connected_components(spark.createDataFrame(edges, ["a", "b"]))):
+    leaders = connected_components(spark.createDataFrame(edges, ["a", "b"]), edges_per_task)
+    for node, leader in rows_of(leaders):
         found[leader].append(node)
 
-    assert sorted(found.values()) == [["", "a"], chain, ring, star]
+    assert sorted(found.values()) == sorted(map(sorted, [chain, star, ring, pair]))
 
 
 def test_the_visitor_summary_shuffles_once_and_reads_four_columns(spark, sample_dir, capsys):
