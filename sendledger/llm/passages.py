@@ -154,7 +154,8 @@ class Shard:
             [starts - bounds[texts], ends - bounds[texts]], ["start", "end"]
         )
         starts, ends = symbols.byte_at(starts), symbols.byte_at(ends)
-        stretches = np.diff(np.stack([starts, ends], 1).ravel(), prepend=0, append=len(symbols.data))
+        cuts = np.column_stack([starts, ends]).ravel()
+        stretches = np.diff(cuts, prepend=0, append=len(symbols.data))
         kept = symbols.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         kept_bounds = symbols.byte_at(bounds) - bounds_of(ends - starts)[span_bounds]
         return pa.table(
@@ -188,12 +189,13 @@ class Shard:
         return singles
 
     def _fold(self, runs: np.ndarray, earlier: list[_Fold]) -> Bundle:
-        runs = runs[np.argsort(runs["address"], kind="stable")]
-        first, sizes = self._extent(runs["start"], runs["windows"])
+        order = np.argsort(runs["address"], kind="stable")
+        sent = runs.take(order)
+        first, sizes = self._extent(sent["start"], sent["windows"])
         content = binary_array(gather(self._symbols.data, first, sizes), bounds_of(sizes))
-        passages, places = Passages(
-            content, runs["windows"], runs["owner"], runs["copies"]
-        ).distinct()
+        with_copies = Passages(content, sent["windows"], sent["owner"], sent["copies"])
+        places = np.empty_like(order)
+        passages, places[order] = with_copies.distinct()
         distinct = np.empty(len(passages.windows), _RUN)
         distinct[places] = runs
         distinct["owner"], distinct["copies"] = passages.owners, passages.copies
