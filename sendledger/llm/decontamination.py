@@ -18,7 +18,7 @@ def find_leaks(
     tolerance: Tolerance = Tolerance(),
     chars_per_block: int = CHARS_PER_BLOCK,
 ) -> DataFrame:
-    """Per row: ``doc_id``, whether it is ``contaminated``, by which ``item_ids``, at what ``edits``.
+    """Per row: ``doc_id``, whether it is ``contaminated``, the ``item_ids`` found and ``edits``.
 
     ``benchmark`` has an ``item_id`` and a ``text``, and ``tolerance`` says what a leak is. Case
     and white space are ignored. ``edits`` is that of the closest passage, or null for a clean
@@ -46,7 +46,7 @@ def drop_contaminated(
 def _leaks(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, chars_per_block: int
 ) -> DataFrame:
-    """Scan all texts once per block of items. Only one block is collected and broadcast at a time."""
+    """Scan all texts once per block of items. One block is collected and broadcast at a time."""
     items = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
     items = with_offsets(items, ["item_id", "text"], F.length("text"))
     items = materialize(items.withColumn("block", F.floor(F.col("offset") / chars_per_block)))

@@ -144,8 +144,8 @@ class _TreeBuilder(HTMLParser):
 def _compact(node: Node) -> Node:
     children: list[Node] = []
     for child in map(_compact, node.children):
-        last = children[-1] if children else None
-        if last and last.blocks and child.blocks and (last.tag, last.names) == (child.tag, child.names):
+        last = children[-1] if children else Node("")
+        if last.blocks and child.blocks and (last.tag, last.names) == (child.tag, child.names):
             last.blocks += child.blocks
         elif child.blocks or child.children:
             children.append(child)

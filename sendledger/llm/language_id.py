@@ -79,7 +79,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return _with_predictions(texts_of(docs), model, keep_text=False)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows, with all their columns, whose language is known with at least ``min_score``."""
     others = {name: f"column_{place}" for place, name in enumerate(docs.columns) if name != "text"}
     judged = _with_predictions(docs.toDF(*map(others.get, docs.columns, docs.columns)), model)
@@ -107,9 +109,8 @@ def _predict(texts: pa.Array, model: LanguageModel) -> tuple[pa.Array, pa.Array]
     words, bounds = split_words(texts)
     words = words.dictionary_encode()
     lattices = _lattices(_letters(words.dictionary), model.vocabulary, len(model.languages))
-    by_word = np.vstack(
-        [model.log_probs[:0], *(lattice.log_likelihoods(model.log_probs) for _, lattice in lattices)]
-    )
+    scored = (lattice.log_likelihoods(model.log_probs) for _, lattice in lattices)
+    by_word = np.vstack([model.log_probs[:0], *scored])
     places = words.indices.to_numpy().astype(np.intp)
     evidence = np.column_stack([sums_between(own.take(places), bounds) for own in by_word.T])
     evidence += model.log_priors
@@ -138,7 +139,7 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame
     size = F.get(F.lit(list(sizes.values())), "language")
     place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
     return (
-        labelled.select(language.alias("language"), "text", F.xxhash64("doc_id", "text").alias("draw"))
+        labelled.withColumns({"language": language, "draw": F.xxhash64("doc_id", "text")})
         .where(F.pmod("draw", size) < 2 * limit)
         .withColumn("place", place)
         .where(F.col("place") <= limit)
@@ -151,7 +152,7 @@ def _count_words(sample: DataFrame) -> DataFrame:
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
         words, bounds = split_words(chunk["text"])
         uses = pa.table({"language": np.repeat(chunk["language"], np.diff(bounds)), "word": words})
-        counts = uses.group_by(["language", "word"], use_threads=False).aggregate([([], "count_all")])
+        counts = uses.group_by(uses.column_names, use_threads=False).aggregate([([], "count_all")])
         language, word, count = (column.combine_chunks() for column in counts.columns)
         return pa.record_batch({"language": language, "text": _letters(word), "count": count})
 

@@ -67,7 +67,8 @@ class Lattice:
         opens = np.minimum.accumulate(reach[::-1])[::-1] == positions
         stretches = np.append(np.flatnonzero(opens), size)
         depths = positions - np.repeat(stretches[:-1], np.diff(stretches))
-        by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
+        narrowest = np.min_scalar_type(depths.max(initial=0))
+        by_depth = np.argsort(depths.astype(narrowest), kind="stable")
         node_after = np.empty_like(positions)
         node_after[by_depth] = positions
         # All stretches start from one spare node, the last.

@@ -5,7 +5,6 @@ that give every source its target of words and stay under a cap. The solution is
 ``min(cap, exp(tilt * size))`` with one ``tilt`` per source, the variable of the convex dual.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,8 +54,8 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, volume: float, max_copies: in
     """
     # Rates depend on source and size alone, so all iterations run on this histogram.
     cells = materialize(sizes.groupBy("origin", "size").agg(F.count("*").alias("docs")))
-    targets = _share_out(cells, weights, volume, max_copies)
-    quotas = materialize(_round_to_copies(cells, _solve_tilts(cells, targets, max_copies), max_copies))
+    tilts = _solve_tilts(cells, _share_out(cells, weights, volume, max_copies), max_copies)
+    quotas = materialize(_round_to_copies(cells, tilts, max_copies))
 
     drawn = sizes.withColumn("draw", F.xxhash64("row_key"))
     ranked = with_offsets(drawn, ["origin", "size", "draw"], F.lit(1))
@@ -93,7 +92,8 @@ def _even_share(total: Column, takers: Column, place: Column) -> Column:
 
 def _share_out(cells: DataFrame, weights: DataFrame, volume: float, cap: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that aren't full take up the rest."""
-    weights = weights.groupBy(F.struct("source").alias("origin")).agg(F.max("weight").alias("weight"))
+    origin = F.struct("source").alias("origin")
+    weights = weights.groupBy(origin).agg(F.max("weight").alias("weight"))
     sources = materialize(
         cells.groupBy("origin")
         .agg(
@@ -107,7 +107,8 @@ def _share_out(cells: DataFrame, weights: DataFrame, volume: float, cap: int) ->
     level = 0.0
     while True:
         offered = F.col("weight") * level
-        rest = F.sum("source_size") * volume - F.sum(F.when(offered > ceiling, ceiling).otherwise(0))
+        in_full_sources = F.sum(F.when(offered > ceiling, ceiling).otherwise(0))
+        rest = F.sum("source_size") * volume - in_full_sources
         raised = sources.agg(F.try_divide(rest, F.sum(F.when(offered <= ceiling, F.col("weight")))))
         if (next_level := raised.first()[0]) is None or next_level <= level:
             return sources.withColumn("target", F.least(offered, ceiling)).drop("weight")

@@ -77,8 +77,8 @@ class QGramIndex:
         chars, starts, _ = _in_a_row(texts, gap=self._step)
         found = [np.empty((0, 3), np.int64)]
         for items, offsets, lowest in self._passages_in(*self._dense_bands(chars)):
-            lengths = self._passage_lengths[items]
-            edits, ends = self._align(chars, self._starts[items] + offsets, lengths, lowest + offsets)
+            passages, lengths = self._starts[items] + offsets, self._passage_lengths[items]
+            edits, ends = self._align(chars, passages, lengths, lowest + offsets)
             texts = np.searchsorted(starts, ends - lengths // 2, "right") - 1
             close = edits <= self._tolerance.edits(lengths)
             found.append(np.column_stack([texts, items, edits])[close])
@@ -94,7 +94,8 @@ class QGramIndex:
             firsts = self._slot_bounds.take(slots)
             counts = self._slot_bounds.take(slots + 1) - firsts
             for some in slices_by_weight(counts, _HITS_PER_STEP):
-                entries, places = ranges(firsts[some], counts[some]), np.repeat(at[some], counts[some])
+                entries = ranges(firsts[some], counts[some])
+                places = np.repeat(at[some], counts[some])
                 equal = np.flatnonzero(self._hashes[entries] == hashes[places])
                 entries = entries[equal]
                 yield self._items[entries], start + places[equal] - self._offsets[entries]
@@ -118,7 +119,9 @@ class QGramIndex:
         dense = shared >= needed[items]
         return items[dense], steps[dense] * self._step
 
-    def _passages_in(self, items: np.ndarray, lowest: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _passages_in(
+        self, items: np.ndarray, lowest: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Each band with the offset of every passage of its item."""
         last = (self._lengths - self._passage_lengths)[items]
         counts = -(-last // self._tolerance.stride) + 1

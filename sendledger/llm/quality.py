@@ -4,7 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendledger.llm.corpus import WORD, words_of
-from sendledger.llm.robust_covariance import chi_square_quantile, fit_robust_estimates, with_distance
+from sendledger.llm.robust_covariance import (
+    chi_square_quantile,
+    fit_robust_estimates,
+    with_distance,
+)
 from sendledger.operators.joins import join_lookup
 from sendledger.sources.scratch import materialize
 
@@ -62,7 +66,7 @@ def judge_quality(
 
     A document fails the base rules if it is too short, as null and empty texts are, or mostly
     repeats itself; it then has no distance. The others are measured against the estimate for
-    their language and source, and kept if prose gets that far with a chance over 1 - ``keep_level``.
+    their language and source, and kept within the ``keep_level`` quantile of the distances.
     With fewer than ``min_peers`` such documents, the language stands in, and then the whole corpus.
     If even that is too small, the base rules alone decide. A null language or source is a value
     like any other. Repeated rows each count, and an empty table gives no rows.
@@ -100,10 +104,10 @@ def _words_in_equal_neighbours(windows: Column) -> Column:
     def same(window: Column, other: Column) -> Column:
         return (window.c == other.c) & (window.b == other.b) & (window.a == other.a)
 
-    repeated = F.filter(
-        windows,
-        lambda window, at: same(window, F.get(windows, at - 1)) | same(window, F.get(windows, at + 1)),
-    )
+    def has_twin(window: Column, at: Column) -> Column:
+        return same(window, F.get(windows, at - 1)) | same(window, F.get(windows, at + 1))
+
+    repeated = F.filter(windows, has_twin)
     covered = F.transform(repeated.start, lambda start: F.array(start, start + 1, start + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
 

@@ -112,4 +112,5 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _covered(spans: str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    nothing = F.lit(0).cast("long")
+    return F.aggregate(spans, nothing, lambda total, span: total + span.end - span.start)

@@ -39,7 +39,9 @@ from sendledger.shipping import ship_package
 _ROW_BYTES = 64
 _ANCHOR_CLASSES = -1
 _SENDER = ("shard", "bundle", "bucket")
-_MESSAGE = pa.schema(dict.fromkeys(_SENDER, pa.int64()) | {"head": pa.binary(), "body": pa.binary()})
+_MESSAGE = pa.schema(
+    dict.fromkeys(_SENDER, pa.int64()) | {"head": pa.binary(), "body": pa.binary()}
+)
 _MESSAGES = from_arrow_schema(_MESSAGE)
 # A lane is the lowest byte of an address. A bucket forms its blocks from whole lanes.
 _HEAD = np.dtype(
@@ -109,7 +111,8 @@ class _Steps:
         keys, bounds = _unpack(questions["body"], "<u4")
         places = np.unique(keys, return_inverse=True)[1]
         totals = np.bincount(places, _unpack(questions["head"], "<u4")[0])[places]
-        classes = np.select([totals == 1, totals > self.sizing.crowded_above], [UNIQUE, CROWDED], SHARED)
+        is_crowded = totals > self.sizing.crowded_above
+        classes = np.select([totals == 1, is_crowded], [UNIQUE, CROWDED], SHARED)
         return _answers(questions, classes.astype(np.uint8), bounds)
 
     def send_passages(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
@@ -118,8 +121,9 @@ class _Steps:
         for number, (passages, addresses, _) in enumerate(self._shard(docs).bundles(classes)):
             data, bounds = flat_bytes(passages.content)
             head = np.empty(len(addresses), _HEAD)
-            head["size"], head["windows"], head["lane"] = np.diff(bounds), passages.windows, addresses
-            head["copies"], head["owner"] = np.minimum(passages.copies, 2), passages.owners
+            head["size"], head["windows"] = np.diff(bounds), passages.windows
+            head["lane"], head["owner"] = addresses, passages.owners
+            head["copies"] = np.minimum(passages.copies, 2)
             for bucket, own in _by_bucket(addresses):
                 body = data[bounds[own.start] : bounds[own.stop]]
                 parcels.append((docs["shard"][0], number, bucket, _pack(head[own]), _pack(body)))
@@ -135,7 +139,8 @@ class _Steps:
         verdicts = []
         for lanes in slices_by_weight(lane_bytes, self.sizing.block_bytes):
             own = order[lane_bounds[lanes.start] : lane_bounds[lanes.stop]]
-            block = Passages(content.take(own), windows[own], head["owner"][own], head["copies"][own])
+            owners, copies = head["owner"][own], head["copies"][own]
+            block = Passages(content.take(own), windows[own], owners, copies)
             verdicts.append(self.search.judge(block, self.search.window))
         starts = np.empty_like(order)
         starts[order] = bounds_of(windows[order])[:-1]
@@ -145,7 +150,7 @@ class _Steps:
     def cut_repeats(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         shard, answers = self._shard(docs), _by_bundle(answers)
         bundles = enumerate(shard.bundles(answers.get(_ANCHOR_CLASSES, np.empty(0))))
-        return shard.without(bundle.repeated_starts(answers[number] > 0) for number, bundle in bundles)
+        return shard.without(bundle.repeated_starts(answers[n] > 0) for n, bundle in bundles)
 
     def _shard(self, docs: pa.Table) -> Shard:
         return Shard(docs, self.search, self.buckets)

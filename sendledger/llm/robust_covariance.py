@@ -73,10 +73,11 @@ def _starts(points: DataFrame, dimensions: int) -> DataFrame:
     # Rounded to a tenth of a unit, a coordinate has few values, so its median needs little memory.
     medians = F.array(*(F.median(F.round(F.col("x")[i], 1)) for i in range(dimensions)))
     moments = points.groupBy("group").agg(medians.alias("medians"), *_sums(_monomials(dimensions)))
-    sphere = F.lit([float(i == j) for i, j in product(range(dimensions), repeat=2)])
+    identity = [float(i == j) for i, j in product(range(dimensions), repeat=2)]
+    sphere = F.lit(identity).alias("precision")
     starts = F.array(
         F.struct(F.lit(0).alias("start"), "center", "precision"),
-        F.struct(F.lit(1).alias("start"), F.col("medians").alias("center"), sphere.alias("precision")),
+        F.struct(F.lit(1).alias("start"), F.col("medians").alias("center"), sphere),
     )
     return _estimate(moments, dimensions, 1.0).select(
         "group", F.inline(starts), F.lit(math.inf).alias("log_det")

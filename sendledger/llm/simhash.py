@@ -39,7 +39,8 @@ def near_duplicate_groups(
         return pa.record_batch({"row_key": chunk["row_key"], "code": codes})
 
     keyed = texts_of(docs).select(row_key("text").alias("row_key"), "text")
-    coded = materialize(map_chunks(keyed, fingerprint, keyed.drop("text").schema.add("code", "long")))
+    schema = keyed.drop("text").schema.add("code", "long")
+    coded = materialize(map_chunks(keyed, fingerprint, schema))
     # Copies collapse here, so the index and the graph see every fingerprint once.
     codes = materialize(coded.groupBy("code").agg(F.min("row_key.doc_id").alias("first_id")))
     leaders = connected_components(near_links(codes.select("code"), max_distance))

@@ -7,7 +7,7 @@ holds most of the site's prose is the article.
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
@@ -141,14 +141,15 @@ class Wrapper:
         return self._is_common(leaf, block)
 
     def _article_nodes(self, node: Node) -> list[Node]:
-        """Go down while one slot holds most of the varying prose. A title on the way comes along."""
+        """Go down while one slot holds most of the varying prose, taking titles along."""
         if node.tag == "article" or not node.children:
             return [node]
         weights = {child: self._slots[child].varying_prose for child in node.children}
-        main = max(node.children, key=lambda child: (_has(child, {"main", "article"}), weights[child]))
+        marked = [child for child in node.children if _has(child, _LANDMARKS)]
+        main = max(marked or node.children, key=weights.get)
         others = [child for child in node.children if child is not main and weights[child]]
-        if not _has(main, {"main", "article"}):
-            is_part = main.tag != "div" and main.tag not in ("table", "tr", "td", "form")
+        if not marked:
+            is_part = main.tag not in ("div", "table", "tr", "td", "form")
             has_prose = any(child.tag in ("p", "#text", "section") for child in others)
             if is_part or has_prose or weights[main] <= ARTICLE_SHARE * sum(weights.values()):
                 return [child for child in node.children if weights[child] or _is_prose(child)]
@@ -179,7 +180,7 @@ def _is_prose(node: Node) -> bool:
     return node.tag in _PROSE_TAGS or _prose_of(node) > 0
 
 
-def _has(node: Node, tags: set[str]) -> bool:
+def _has(node: Node, tags: Collection[str]) -> bool:
     return node.tag in tags or any(_has(child, tags) for child in node.children)
 
 
