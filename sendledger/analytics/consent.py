@@ -8,7 +8,7 @@ from sendledger.functions import engagement
 from sendledger.functions.emails import address_key
 from sendledger.operators.domains import with_domain_verdict
 from sendledger.operators.joins import join_lookup
-from sendledger.operators.ordering import earlier_rows, with_range_slices
+from sendledger.operators.ordering import earlier_rows, with_hot_slices
 from sendledger.sources.scratch import materialize
 
 
@@ -41,8 +41,8 @@ def suppressed_addresses(facts: DataFrame, mail_domains: DataFrame) -> DataFrame
 def mailed_after_unsubscribing(facts: DataFrame) -> DataFrame:
     """Each fact sent strictly after an unsubscribe of its address, with the latest one.
 
-    This is an as-of join. Sends and unsubscribes go on one timeline, which is cut into evenly
-    filled slices. A row looks back within its slice, or else at its address's earlier slices.
+    This is an as-of join. Sends and unsubscribes go on one timeline, and that of a busy address is
+    cut into slices. A row looks back within its slice, or else at the earlier slices.
     """
     sends = dated_sends(facts)
     unsubscribes = materialize(
@@ -57,9 +57,8 @@ def mailed_after_unsubscribing(facts: DataFrame) -> DataFrame:
     # Nulls sort first, so an unsubscribe comes after the sends of the same moment.
     order = ["fecha_envio", "unsubscribe", "id_estadistica"]
     marks = unsubscribes.withColumn("unsubscribe", F.col("fecha_envio"))
-    timeline = materialize(
-        with_range_slices(unwanted.unionByName(marks, allowMissingColumns=True), ["email", *order])
-    )
+    timeline = materialize(unwanted.unionByName(marks, allowMissingColumns=True))
+    timeline = with_hot_slices(timeline, "email", order)
     stretch = ["email", "slice_no"]
     carried = (
         timeline.groupBy(*stretch)

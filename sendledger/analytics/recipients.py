@@ -13,7 +13,7 @@ from sendledger.analytics.campaigns import dated_sends
 from sendledger.functions import engagement
 from sendledger.functions.times import month_label
 from sendledger.functions.values import or_zero
-from sendledger.operators.ordering import earlier_rows, with_range_slices
+from sendledger.operators.ordering import earlier_rows, with_hot_slices
 
 PRESSURE_DAYS = 7
 DAYS_PER_PERIOD = 8 * PRESSURE_DAYS
@@ -60,7 +60,7 @@ def ignored_streaks(facts: DataFrame) -> DataFrame:
         "email", *order, F.when(engaged, F.col("fecha_envio")).alias("last_engaged_send")
     )
     ignored = F.col("last_engaged_send").isNull().cast("bigint")
-    singles = with_range_slices(sends, ["email", *order]).withColumns(
+    singles = with_hot_slices(sends, "email", order).withColumns(
         {
             "sends": F.lit(1),
             "opening_streak": ignored,

@@ -63,4 +63,4 @@ def _unquote(field: Column) -> Column:
 
 def _quote(field: Column) -> Column:
     quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(field.rlike('[",]'), quoted).otherwise(field)
+    return F.when(field.rlike('[",\r\n]'), quoted).otherwise(field)

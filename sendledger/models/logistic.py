@@ -3,17 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sendledger.functions.values import or_zero
+from sendledger.operators.ordering import with_offsets
 from sendledger.sources.scratch import materialize
 
 SMALLEST_CHANCE = 1e-6
-SCORE_BINS = 10_000
-_FEATURE_DIGITS = 1
 # Partial sums arrive in any order and move the last digits; without those, a fit is repeatable.
 _WEIGHT_DIGITS = 5
 
@@ -49,10 +48,10 @@ def fit_logistic(
 
     ``ridge`` is a penalty on the total loss, so it fades as the examples grow in number.
     """
-    # With features cut to a grid, the solver's passes read the grid, not all the examples.
-    cell = F.array(*(F.bround(feature.cast("double"), _FEATURE_DIGITS) for feature in features))
+    # Equal examples become one of greater weight, which shortens every pass of the solver.
+    values = F.array(*(feature.cast("double") for feature in features))
     table = materialize(
-        examples.groupBy(cell.alias("features"), outcome.cast("double").alias("label")).agg(
+        examples.groupBy(values.alias("features"), outcome.cast("double").alias("label")).agg(
             F.sum(weight).cast("double").alias("weight")
         )
     )
@@ -68,26 +67,23 @@ def fit_logistic(
 
 
 def measure_quality(scored: DataFrame, chance: str, outcome: str) -> Quality:
-    """Log loss, and the area under the ROC curve from a histogram of ``SCORE_BINS`` bins."""
+    """Log loss, and the exact area under the ROC curve. Tied scores count half."""
     likelihood = F.when(F.col(outcome), F.col(chance)).otherwise(1 - F.col(chance))
-    bins = (
-        scored.groupBy(F.floor(F.col(chance) * SCORE_BINS).alias("bin"))
-        .agg(
-            F.count_if(outcome).alias("positives"),
-            F.count_if(~F.col(outcome)).alias("negatives"),
-            F.sum(-F.log(likelihood)).alias("loss"),
-        )
-        .toArrow()
-        .sort_by("bin")
+    scores = scored.groupBy(chance).agg(
+        F.count_if(outcome).alias("positives"),
+        F.count_if(~F.col(outcome)).alias("negatives"),
+        F.sum(-F.log(likelihood)).alias("loss"),
     )
-    positives, negatives, loss = (
-        np.asarray(bins[name], dtype=float) for name in ("positives", "negatives", "loss")
+    outranked = F.col("positives") * (F.col("offset") + F.col("negatives") / 2)
+    positives, negatives, loss, ranked_right = (
+        with_offsets(scores, [chance], F.col("negatives"))
+        .agg(*(or_zero(F.sum(term)) for term in ("positives", "negatives", "loss", outranked)))
+        .first()
     )
-    count, pairs = positives.sum() + negatives.sum(), positives.sum() * negatives.sum()
-    ranked_right = positives @ (np.cumsum(negatives) - negatives / 2)
+    count, pairs = positives + negatives, positives * negatives
     return Quality(
-        scored=int(count),
-        positives=int(positives.sum()),
-        area_under_roc=float(ranked_right / pairs) if pairs else None,
-        log_loss=float(loss.sum() / count) if count else None,
+        scored=count,
+        positives=positives,
+        area_under_roc=ranked_right / pairs if pairs else None,
+        log_loss=loss / count if count else None,
     )

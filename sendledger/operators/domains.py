@@ -47,15 +47,19 @@ def deliverable(rows: DataFrame, mail_domains: DataFrame) -> DataFrame:
     return known.where(F.coalesce("accepts_mail", F.lit(True))).select(*rows.columns)
 
 
+def domain_status() -> Column:
+    """The word for a value of ``accepts_mail``."""
+    accepts = F.col("accepts_mail")
+    return F.when(accepts, "accepted").when(~accepts, "refused").otherwise("unknown")
+
+
 def check_domains(rows: DataFrame, mail_domains: DataFrame) -> DataFrame:
     """The status of each valid address's domain. Only a refusal makes it undeliverable."""
-    accepts = F.col("accepts_mail")
-    status = F.when(accepts, "accepted").when(~accepts, "refused").otherwise("unknown")
     return with_domain_verdict(rows.where(is_valid_email(F.col("email"))), mail_domains).select(
         *ROW_KEY,
         "domain_name",
-        status.alias("domain_status"),
-        F.coalesce(accepts, F.lit(True)).alias("deliverable"),
+        domain_status().alias("domain_status"),
+        F.coalesce("accepts_mail", F.lit(True)).alias("deliverable"),
     )
 
 

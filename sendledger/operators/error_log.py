@@ -1,9 +1,10 @@
 """Views of the error log for support and operations."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendledger.functions.times import epoch_seconds
+from sendledger.operators.joins import join_lookup
 from sendledger.operators.ordering import earlier_rows
 
 BURST_GAP_SECONDS = 300
@@ -56,11 +57,23 @@ def short_bursts(errors: DataFrame) -> DataFrame:
     )
 
 
+def bursts_within_reach(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The known bursts that touch the time span of their file's new ones."""
+    spans = new.groupBy("name_register").agg(
+        (F.min("started_at") - _gap()).alias("earliest"),
+        (F.max("ended_at") + _gap()).alias("latest"),
+    )
+    return (
+        join_lookup(known, spans, ["name_register"], spread_by=["started_at"])
+        .where("ended_at >= earliest AND started_at <= latest")
+        .select(*known.columns)
+    )
+
+
 def merge_bursts(bursts: DataFrame) -> DataFrame:
     """Join the bursts of a file that overlap or lie at most five minutes apart."""
     order = ["started_at", "first_error_id"]
-    gap = F.make_dt_interval(secs=F.lit(BURST_GAP_SECONDS))
-    reach = F.max("ended_at").over(earlier_rows(["name_register"], order)) + gap
+    reach = F.max("ended_at").over(earlier_rows(["name_register"], order)) + _gap()
     first = F.min(F.struct(*order, "first_message"))
     return (
         bursts.withColumn("after_pause", F.col("started_at") > reach)
@@ -78,3 +91,7 @@ def merge_bursts(bursts: DataFrame) -> DataFrame:
         )
         .drop("burst_no")
     )
+
+
+def _gap() -> Column:
+    return F.make_dt_interval(secs=F.lit(BURST_GAP_SECONDS))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendledger.functions.values import Kind, or_zero
-from sendledger.operators.parsing import ParsedReports, agreed_header
+from sendledger.operators.parsing import Shapes, agreed_header
 from sendledger.schema import DECIMAL, HEADER_NAMES, INTEGER, REPORT_FIELDS
 
 # The type that each agreed position must show. Times are written as text, hence "object".
@@ -15,14 +15,14 @@ _INTEGER_HEADERS = [field.header for field in REPORT_FIELDS if field.data_type =
 _DECIMAL_HEADERS = [field.header for field in REPORT_FIELDS if field.data_type == DECIMAL]
 
 
-def column_types(reports: ParsedReports) -> DataFrame:
+def column_types(shapes: Shapes) -> DataFrame:
     """The null count and inferred type of every header position of every file."""
-    columns = _profile_columns(reports).where(F.col("column_no").isNotNull())
+    columns = _profile_columns(shapes).where(F.col("column_no").isNotNull())
     return columns.select("file_name", "column_no", "column_name", "null_count", "inferred_type")
 
 
 def check_files(
-    reports: ParsedReports, *, lenient_types: bool = False, check_order: bool = False
+    shapes: Shapes, *, lenient_types: bool = False, check_order: bool = False
 ) -> DataFrame:
     """Add to each file its ``errors``, whether it is ``accepted``, and whether ``compatible``.
 
@@ -51,7 +51,8 @@ def check_files(
         )
     )
     return (
-        _summarise_columns(reports)
+        _summarise_columns(shapes)
+        .join(shapes.long_rows, "file_name", "left")
         .withColumn("errors", F.filter(errors, lambda error: error["detail"].isNotNull()))
         .withColumn("accepted", F.size("errors") == 0)
         .withColumn("compatible", sound_shape & (F.size("unreadable") == 0))
@@ -89,13 +90,13 @@ def misplaced_columns(checked_files: DataFrame) -> DataFrame:
     )
 
 
-def header_variants(reports: ParsedReports) -> DataFrame:
+def header_variants(files: DataFrame) -> DataFrame:
     """Each distinct header, when and how much it was used, and how far it is off the layout."""
     header = F.col("header_names")
     missing = F.array_except(agreed_header(), header)
     unknown = F.filter(header, lambda name: ~name.isin(*HEADER_NAMES))
     return (
-        reports.files.where(F.col("header").isNotNull())
+        files.where(F.col("header").isNotNull())
         .groupBy(F.col("header").alias("header_names"))
         .agg(
             F.min("file_name").alias("first_file"),
@@ -117,17 +118,12 @@ def header_variants(reports: ParsedReports) -> DataFrame:
     )
 
 
-def _count_values(rows: DataFrame) -> DataFrame:
-    """Per file and position, the values of each kind, and the first row with surplus fields."""
+def _count_values(patterns: DataFrame) -> DataFrame:
+    """Per file and position, the values of each kind."""
 
     def values_of(*kinds: Kind) -> Column:
         return F.sum(F.when(F.col("kind").isin(*kinds), F.col("rows")).otherwise(0))
 
-    # A file has few distinct patterns of kinds, so those are counted before they are taken apart.
-    patterns = rows.groupBy("file_name", "kinds").agg(
-        F.count("*").alias("rows"),
-        F.min(F.when(F.col("is_long"), F.col("row_no"))).alias("long_row"),
-    )
     return (
         patterns.select("*", F.posexplode_outer("kinds").alias("index", "kind"))
         .groupBy("file_name", "index")
@@ -136,12 +132,11 @@ def _count_values(rows: DataFrame) -> DataFrame:
             values_of(Kind.INTEGER).alias("integers"),
             values_of(Kind.INTEGER, Kind.DECIMAL).alias("numbers"),
             values_of(Kind.BOOLEAN).alias("booleans"),
-            F.min("long_row").alias("long_row"),
         )
     )
 
 
-def _profile_columns(reports: ParsedReports) -> DataFrame:
+def _profile_columns(shapes: Shapes) -> DataFrame:
     """One row per header position; a file without a header gets one row of nulls."""
     rows, values = F.col("data_rows"), or_zero("values")
     inferred_type = (
@@ -152,8 +147,8 @@ def _profile_columns(reports: ParsedReports) -> DataFrame:
         .otherwise("object")
     )
     return (
-        reports.files.select("*", F.posexplode_outer("header").alias("index", "column_name"))
-        .join(_count_values(reports.rows), ["file_name", "index"], "left")
+        shapes.files.select("*", F.posexplode_outer("header").alias("index", "column_name"))
+        .join(_count_values(shapes.patterns), ["file_name", "index"], "left")
         .withColumns(
             {
                 "column_no": F.col("index").cast("bigint") + 1,
@@ -164,8 +159,8 @@ def _profile_columns(reports: ParsedReports) -> DataFrame:
     )
 
 
-def _summarise_columns(reports: ParsedReports) -> DataFrame:
-    """Add to each file its first long row and the columns that fail either type rule."""
+def _summarise_columns(shapes: Shapes) -> DataFrame:
+    """Add to each file the columns that fail either type rule."""
     name = F.col("column_name")
     mistyped = F.col("inferred_type") != F.get(F.lit(list(EXPECTED_TYPES)), "index")
     readable = F.when(name.isin(_INTEGER_HEADERS), F.col("integers")).when(
@@ -177,10 +172,9 @@ def _summarise_columns(reports: ParsedReports) -> DataFrame:
         return F.sort_array(found)["column_name"]
 
     return (
-        _profile_columns(reports)
-        .groupBy(*reports.files.columns)
+        _profile_columns(shapes)
+        .groupBy(*shapes.files.columns)
         .agg(
-            F.min("long_row").alias("long_row"),
             names_where(mistyped).alias("mistyped"),
             names_where(readable < F.col("values")).alias("unreadable"),
         )

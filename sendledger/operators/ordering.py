@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sendledger.functions.values import or_zero
+from sendledger.operators.joins import MAX_HOT_KEYS
 from sendledger.sources.scratch import materialize
 
 LANES_PER_PARTITION = 16
+SAMPLED_SHARE = 0.001
+ROWS_UNSLICED = 100_000
+IDS_PER_SLICE = 1_000_000
 
 
 def earlier_rows(partition_by: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
@@ -19,17 +23,26 @@ def earlier_rows(partition_by: Sequence[str], order_by: Sequence[str]) -> Window
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_range_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Add ``slice_no``, which cuts the order into evenly filled, ascending ranges.
+def with_hot_slices(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """Add ``slice_no``, which cuts the rows of frequent keys into short, ascending stretches.
 
-    The cuts come from a sample. Materialize the result before using it more than once.
+    The last of the ``order_by`` columns is a unique id. A slice is computed from its row, so
+    a window over key and slice is the only shuffle. Every other key has one slice.
     """
-    return rows.repartitionByRange(*order_by).withColumn("slice_no", F.spark_partition_id())
+    # A sample finds the keys that matter. Missing one changes the balance, never the result.
+    counts = rows.select(key).sample(SAMPLED_SHARE, seed=0).groupBy(key).count()
+    busiest = counts.where(F.col("count") > ROWS_UNSLICED * SAMPLED_SHARE).orderBy(F.desc("count"))
+    frequent = [row[key] for row in busiest.take(MAX_HOT_KEYS)]
+    *moment, row_id = order_by
+    stretch = F.struct(*moment, F.floor(F.col(row_id) / IDS_PER_SLICE).alias("ids"))
+    return rows.withColumn("slice_no", F.struct(F.when(F.col(key).isin(frequent), stretch)))
 
 
 def with_offsets(rows: DataFrame, order_by: Sequence[str], weight: Column) -> DataFrame:
     """Add ``offset``: the total ``weight`` of all earlier rows. ``order_by`` must be unique."""
-    sliced = materialize(with_range_slices(rows, order_by))
+    # The cuts come from a sample, so they are fixed before they are used twice.
+    ranges = rows.repartitionByRange(*order_by)
+    sliced = materialize(ranges.withColumn("slice_no", F.spark_partition_id()))
     # One total per shuffle partition, however large the table is.
     totals = dict(sorted(sliced.groupBy("slice_no").agg(F.sum(weight)).collect()))
     starts = pa.table(
@@ -47,15 +60,17 @@ def with_offsets(rows: DataFrame, order_by: Sequence[str], weight: Column) -> Da
 
 
 def with_consecutive_ids(
-    rows: DataFrame, name: str, after: int, blocks: Sequence[str], order_by: Sequence[str]
+    rows: DataFrame, name: str, after: int, block_sizes: DataFrame, order_by: Sequence[str]
 ) -> DataFrame:
-    """Number rows from ``after + 1`` without gaps, by ``blocks`` and then by ``order_by``.
+    """Number rows from ``after + 1`` without gaps, by blocks and then by ``order_by``.
 
-    The ``blocks`` columns must cut the rows into groups of bounded size.
+    ``block_sizes`` has the ``count`` of rows for each value of its other columns, which must cut
+    the rows into groups of bounded size.
     """
-    offsets = with_offsets(rows.groupBy(*blocks).count(), blocks, F.col("count")).drop("count")
+    blocks = block_sizes.drop("count").columns
+    offsets = with_offsets(block_sizes, blocks, F.col("count")).drop("count")
     position = F.row_number().over(Window.partitionBy(*blocks).orderBy(*order_by))
-    numbered = rows.join(offsets, list(blocks)).withColumn(name, F.col("offset") + position + after)
+    numbered = rows.join(offsets, blocks).withColumn(name, F.col("offset") + position + after)
     return numbered.drop("offset")
 
 

@@ -22,59 +22,140 @@ class ParsedReports:
 
     ``rows`` has one row per data line: ``file_name``, ``block_no``, ``row_no`` from 1 and the
     15 raw report fields, each found by its header name. For the layout checks it also has the
-    ``line_text``, the ``kinds`` of all its fields by position, and whether it ``is_long``, with
-    more fields than the header.
+    ``line_no`` and ``line_text``, the ``kinds`` of all its fields by position, and whether it
+    ``is_long``, with more fields than the header.
     """
 
     files: DataFrame
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class Shapes:
+    """All that the layout checks need to know about some ``files``.
+
+    ``patterns`` counts the ``rows`` of each file by their ``kinds``. ``long_rows`` has the first
+    ``long_row`` of each file that has one.
+    """
+
+    files: DataFrame
+    patterns: DataFrame
+    long_rows: DataFrame
+
+    @classmethod
+    def of_rows(cls, reports: ParsedReports) -> "Shapes":
+        """The shapes of rows that are parsed already."""
+        patterns = reports.rows.groupBy("file_name", "kinds").agg(F.count("*").alias("rows"))
+        long_rows = reports.rows.where("is_long").groupBy("file_name")
+        return cls(reports.files, patterns, long_rows.agg(F.min("row_no").alias("long_row")))
+
+
+@dataclass(frozen=True)
+class IndexedReports:
+    """The ``files`` with their headers, their non-blank ``lines``, and an index of ``blocks``."""
+
+    files: DataFrame
+    lines: DataFrame
+    blocks: DataFrame
+
+    def only(self, files: DataFrame) -> "IndexedReports":
+        """The named files alone. This filters the small index, which in turn filters the lines."""
+        blocks = self.blocks.join(files, "file_name", "left_semi")
+        return IndexedReports(self.files.join(files, "file_name", "left_semi"), self.lines, blocks)
+
+    def parse(self) -> ParsedReports:
+        """Number the data rows and split their fields.
+
+        Lines are shuffled once, by block; a row's number is its rank there plus the block's offset.
+        """
+        positions = F.transform(agreed_header(), lambda name: F.array_position("header", name) - 1)
+        layouts = self.blocks.select(
+            *BLOCK_KEY, "offset", F.size("header").alias("width"), positions.alias("positions")
+        )
+        rank = F.row_number().over(Window.partitionBy(*BLOCK_KEY).orderBy("line_no"))
+        bound = [
+            F.expr(f"get(fields, positions[{index}]) AS {name}")
+            for index, name in enumerate(REPORT_COLUMNS)
+        ]
+        rows = (
+            self.lines.withColumn("rank", rank)
+            .join(layouts, BLOCK_KEY)
+            .withColumn("row_no", F.col("offset") + F.col("rank"))
+            .where(F.col("row_no") > 0)
+            .withColumn("fields", _fields())
+            .select(
+                *BLOCK_KEY,
+                "row_no",
+                # Behind a generator, so that a filter on the fields isn't pushed down to where
+                # each of its terms would split the line again.
+                F.inline(F.array(F.struct(*bound))),
+                "line_no",
+                "line_text",
+                F.transform("fields", kind_of).alias("kinds"),
+                (F.size("fields") > F.col("width")).alias("is_long"),
+            )
+        )
+        return ParsedReports(self.files, rows)
+
+    def shapes(self) -> Shapes:
+        """The shapes of the files, counted straight off the scan without moving a line."""
+        position, first = F.struct("block_no", "line_no"), F.col("first")
+        # A line that starts with the mark may split unlike the header that it is, so it goes alone.
+        alone = F.when(F.col("line_text").startswith(BYTE_ORDER_MARK), position)
+        heads = self.blocks.where("opens_file").select("file_name", "header_at", "header")
+        counted = materialize(
+            self.lines.withColumns({"kinds": F.transform(_fields(), kind_of), "alone": alone})
+            .groupBy(*BLOCK_KEY, "kinds", "alone")
+            .agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no"))
+            .join(heads, "file_name")
+            .select(
+                "file_name",
+                "kinds",
+                position.alias("first"),
+                (F.col("lines") - (position <= F.col("header_at")).cast("int")).alias("rows"),
+                (F.size("kinds") > F.size("header")).alias("is_long"),
+            )
+            .where(F.col("rows") > 0)
+        )
+        # Only the block of a file's first long line is counted through, to find its row number.
+        long_lines = counted.where("is_long").groupBy("file_name").agg(F.min(first).alias("first"))
+        long_lines = long_lines.selectExpr("file_name", "first.block_no", "first.line_no AS last")
+        long_lines = long_lines.join(self.blocks.select(*BLOCK_KEY, "offset"), BLOCK_KEY)
+        long_rows = (
+            self.lines.join(materialize(long_lines), BLOCK_KEY)
+            .where(F.col("line_no") <= F.col("last"))
+            .groupBy("file_name")
+            .agg((F.max("offset") + F.count("*")).alias("long_row"))
+        )
+        return Shapes(self.files, counted.select("file_name", "kinds", "rows"), long_rows)
+
+
 def agreed_header() -> Column:
     """The agreed header names, in their order, as an array."""
     return F.split(F.lit(",".join(HEADER_NAMES)), ",")
 
 
-def parse_reports(inbox: Inbox) -> ParsedReports:
-    """Find headers, number data rows and split fields.
+def index_reports(inbox: Inbox) -> IndexedReports:
+    """Find the headers and count the data rows, in one pass.
 
-    A leading byte-order mark, final carriage returns and blank lines are dropped. Lines are
-    shuffled once, by block; a row's number is its rank in the block plus the block's offset.
+    A leading byte-order mark, final carriage returns and blank lines are dropped.
     """
     text = F.col("line_text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     lines = inbox.lines.withColumn("line_text", without_return)
     blocks = materialize(_index_blocks(lines).join(inbox.files, "file_name", "left_semi"))
-
     headers = blocks.where("opens_file").select("file_name", "header_line", "header", "data_rows")
     files = inbox.files.join(headers, "file_name", "left").fillna(0, ["data_rows"])
+    return IndexedReports(files, lines.where(~_is_blank(text)), blocks)
 
-    positions = F.transform(agreed_header(), lambda name: F.array_position("header", name) - 1)
-    layouts = blocks.select(
-        *BLOCK_KEY, "offset", F.size("header").alias("width"), positions.alias("positions")
-    )
-    rank = F.row_number().over(Window.partitionBy(*BLOCK_KEY).orderBy("line_no"))
-    fields = F.col("fields")
-    bound = [F.expr(f"get(fields, positions[{i}]) AS {n}") for i, n in enumerate(REPORT_COLUMNS)]
-    rows = (
-        lines.where(~_is_blank(text))
-        .withColumn("rank", rank)
-        .join(layouts, BLOCK_KEY)
-        .withColumn("row_no", F.col("offset") + F.col("rank"))
-        .where(F.col("row_no") > 0)
-        .withColumn("fields", F.transform(split_fields(text), null_if_marker))
-        .select(
-            *BLOCK_KEY,
-            "row_no",
-            # Behind a generator, so that a filter on the fields isn't pushed down to where each
-            # of its terms would split the line again.
-            F.inline(F.array(F.struct(*bound))),
-            "line_text",
-            F.transform(fields, kind_of).alias("kinds"),
-            (F.size(fields) > F.col("width")).alias("is_long"),
-        )
-    )
-    return ParsedReports(files, rows)
+
+def parse_reports(inbox: Inbox) -> ParsedReports:
+    """The headers and numbered rows of all files of an inbox."""
+    return index_reports(inbox).parse()
+
+
+def _fields() -> Column:
+    return F.transform(split_fields(F.col("line_text")), null_if_marker)
 
 
 def _index_blocks(lines: DataFrame) -> DataFrame:
@@ -109,6 +190,7 @@ def _index_blocks(lines: DataFrame) -> DataFrame:
             F.min(F.col("head").withField("line_text", unmarked)).over(file).alias("head"),
         )
         .withColumns({"header_line": head_text, "header": split_fields(head_text)})
+        .withColumn("header_at", F.col("head").dropFields("line_text"))
         .drop("head")
     )
 

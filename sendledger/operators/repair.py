@@ -20,6 +20,8 @@ from sendledger.sources.inbox import Inbox
 from sendledger.sources.scratch import materialize
 
 DELIMITERS = (",", ";", "\t", "|")
+# Only these columns may be absent. Loading a file without any other would invent its values.
+DESCRIPTIVE_HEADERS = ("jyv", "Links", "IPs", "Navegadores", "Plataformas")
 _WIDTH = len(HEADER_NAMES)
 _PARSERS = {INTEGER: parse_integer, DECIMAL: parse_decimal}
 # Lines added to a file go into a block before all of its own.
@@ -67,16 +69,16 @@ def _diagnose(files: DataFrame) -> DataFrame:
             for rank, mark in enumerate(DELIMITERS)
         )
     )
-    agreed = agreed_header()
+    agreed, headless = agreed_header(), F.col("headless")
     bare_names = F.transform(names, _bare)
     matched = F.transform(agreed, lambda name: F.array_position(bare_names, _bare(name)))
 
     def match_or_own_place(match: Column, index: Column) -> Column:
-        # In a header of full width, an unknown name stands for the field that belongs there.
+        # In a report of full width, an unknown name stands for the field that belongs there.
+        is_report = headless | (F.size(F.array_remove(matches, 0)) > _WIDTH / 2)
         vacant = (F.size(names) == _WIDTH) & ~F.array_contains(matches, index + 1)
-        return F.when((match == 0) & vacant, index + 1).otherwise(match).cast("int")
+        return F.when((match == 0) & is_report & vacant, index + 1).otherwise(match).cast("int")
 
-    headless = F.col("headless")
     found = F.array_remove(sources, 0)
     renamed = F.zip_with(sources, agreed, lambda source, name: F.get(names, source - 1) != name)
     repairs = {
@@ -92,12 +94,17 @@ def _diagnose(files: DataFrame) -> DataFrame:
         files.withColumn("delimiter", widest["mark"])
         .withColumn("names", _split(line))
         .withColumn("matches", matched)
-        .withColumn("sources", F.transform(matches, match_or_own_place))
         .withColumn("headless", (F.array_max(matches) == 0) & line.rlike(r"@|\d/\d\d?/\d"))
-        .withColumn("repairs", F.when(sources[0] > 0, needed).otherwise(""))
+        .withColumn("sources", F.transform(matches, match_or_own_place))
+        .withColumn("repairs", F.when(_lacks_needed_column(sources), "").otherwise(needed))
     )
 
 
+def _lacks_needed_column(sources: Column) -> Column:
+    needed = (index for index, name in enumerate(HEADER_NAMES) if name not in DESCRIPTIVE_HEADERS)
+    return F.least(*(sources[index] for index in needed)) == 0
+
+
 def _rewrite_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Each data line in the agreed layout, or as it was, with a ``reason`` to set it aside."""
     mistaken_for_header = files.where("headless").select(
@@ -116,6 +123,7 @@ def _rewrite_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
     repeats_header = ~F.col("headless") & (F.transform(fields, _bare) == F.transform(names, _bare))
     reason = (
         F.when(sources[0] == 0, "unknown_layout")
+        .when(_lacks_needed_column(sources), "needed_column_missing")
         .when(repeats_header, "repeated_header")
         .when(F.size(fields) > F.size(names), "surplus_fields")
         .when((F.col("row_no") == F.col("data_rows")) & (F.size(fields) < F.size(names)), "cut_off")

@@ -16,12 +16,15 @@ from sendledger.schema import (
     FIRST_VISIT,
     LAST_VISIT,
     MONTH_VISITS,
+    TOTAL_VISITS,
     VISIT_COUNTERS,
     VISITORS,
     YEAR_VISITS,
 )
 from sendledger.sources.scratch import materialize
 
+_LASTING = (VISITORS.id_column, "created_at", "email")
+
 
 def batch_of_one_run(summary: DataFrame, stamp: Column) -> DataFrame:
     """The batch that a single run makes of its visit summary."""
@@ -45,57 +48,76 @@ def batch_of_runs(summaries: DataFrame, *, widen_times: bool = False) -> DataFra
 def merge_visitors(
     stored: DataFrame, batch: DataFrame, last_id: int, *, widen_times: bool = False
 ) -> DataFrame:
-    """The visitor table after the batch, each row with its ``outcome``.
+    """The rows of the visitor table that the batch updates or inserts, with that ``outcome``.
 
     Addresses match whatever their case. A matched row keeps its id, spelling and first visit,
     adds the counters and takes the batch's last visit, even an earlier one; with
     ``widen_times`` its two times only ever move apart. New addresses get ids above
     ``last_id``, except those too long for the table, which are left out.
     """
+    # With its size known, a small batch is broadcast and the table is only scanned.
     batch = materialize(batch.where(F.length("email") <= EMAIL_LIMIT))
-    # Unlike a full join, a left join can broadcast a small batch and leave the table unshuffled.
-    joined = stored.alias("old").join(
-        batch.alias("new"), address_key("old.email") == F.col("new.email"), "left"
-    )
-
-    def old(name: str) -> Column:
-        return F.col(f"old.{name}")
-
-    def new(name: str) -> Column:
-        return F.col(f"new.{name}")
-
-    matched = new("email").isNotNull()
+    matched = _by_address(stored, "old").join(_by_address(batch, "new"), "address")
+    old, new = F.col("old"), F.col("new")
+    first, last = old[FIRST_VISIT], new[LAST_VISIT]
     if widen_times:
-        first = F.least(old(FIRST_VISIT), new(FIRST_VISIT))
-        last = F.greatest(old(LAST_VISIT), new(LAST_VISIT))
-    else:
-        first = old(FIRST_VISIT)
-        last = F.when(matched, new(LAST_VISIT)).otherwise(old(LAST_VISIT))
-    existing = joined.select(
-        old(VISITORS.id_column),
-        old("created_at"),
-        F.coalesce(new("updated_at"), old("updated_at")).alias("updated_at"),
-        old("email"),
+        first, last = F.least(first, new[FIRST_VISIT]), F.greatest(old[LAST_VISIT], last)
+    updated = matched.select(
+        *(old[name].alias(name) for name in _LASTING),
         first.alias(FIRST_VISIT),
         last.alias(LAST_VISIT),
-        *((old(name) + or_zero(new(name))).alias(name) for name in VISIT_COUNTERS),
-        F.when(matched, "updated").otherwise("kept").alias("outcome"),
-        or_zero(new("runs_touched")).cast("bigint").alias("runs_touched"),
+        *((old[name] + new[name]).alias(name) for name in VISIT_COUNTERS),
+        "new.updated_at",
+        F.lit("updated").alias("outcome"),
+        new["runs_touched"].cast("bigint").alias("runs_touched"),
     )
 
-    unmatched = batch.join(joined.where(matched).select(new("email")), "email", "left_anti")
+    unmatched = batch.join(matched.select("new.email"), "email", "left_anti")
     inserted = with_unique_ids(unmatched, VISITORS.id_column, last_id, ["email"])
     inserted = inserted.withColumn("outcome", F.lit("inserted"))
-    return existing.unionByName(inserted.select(existing.columns))
+    return updated.unionByName(inserted.select(updated.columns))
 
 
 def roll_over_counters(stored: DataFrame, as_of: Column) -> DataFrame:
-    """Reset the year and month counters of rows last updated in another year or month."""
+    """Reset the year and month counters of rows last updated in another year or month.
+
+    ``rolled_over`` tells whether that changed the row.
+    """
     same_year = F.year("updated_at") == F.year(as_of)
     same_month = same_year & (F.month("updated_at") == F.month(as_of))
-    return stored.withColumns(
-        {
-            YEAR_VISITS: F.when(same_year, F.col(YEAR_VISITS)).otherwise(0),
-            MONTH_VISITS: F.when(same_month, F.col(MONTH_VISITS)).otherwise(0),
-        }
+    year = F.when(same_year, F.col(YEAR_VISITS)).otherwise(0)
+    month = F.when(same_month, F.col(MONTH_VISITS)).otherwise(0)
+    changed = (year != F.col(YEAR_VISITS)) | (month != F.col(MONTH_VISITS))
+    return stored.withColumns({YEAR_VISITS: year, MONTH_VISITS: month, "rolled_over": changed})
+
+
+def subtract_visits(
+    stored: DataFrame, lost: DataFrame, before: DataFrame, rest: DataFrame, stamp: Column
+) -> DataFrame:
+    """The rows of the visitor table that change when the ``lost`` visits are taken back.
+
+    Counters fall by subtraction. Times can't, so they are merged anew from the table as it was
+    ``before`` those visits and the batch of the ``rest`` since. If these two don't add up to the
+    remaining total, as after visits without facts, the times stay. A visitor that is left with
+    nothing has the ``outcome`` "removed".
+    """
+    joined = _by_address(stored, "now").join(_by_address(lost, "lost"), "address")
+    for name, rows in {"before": before, "rest": rest}.items():
+        joined = joined.join(_by_address(rows, name), "address", "left")
+    now, lost, before, rest = map(F.col, ("now", "lost", "before", "rest"))
+    total = now[TOTAL_VISITS] - lost[TOTAL_VISITS]
+    adds_up = total == or_zero(before[TOTAL_VISITS]) + or_zero(rest[TOTAL_VISITS])
+    first = F.when(before.isNull(), rest[FIRST_VISIT]).otherwise(before[FIRST_VISIT])
+    last = F.when(rest.isNull(), before[LAST_VISIT]).otherwise(rest[LAST_VISIT])
+    return joined.select(
+        *(now[name].alias(name) for name in _LASTING),
+        F.when(adds_up, first).otherwise(now[FIRST_VISIT]).alias(FIRST_VISIT),
+        F.when(adds_up, last).otherwise(now[LAST_VISIT]).alias(LAST_VISIT),
+        *((now[name] - lost[name]).alias(name) for name in VISIT_COUNTERS),
+        stamp.alias("updated_at"),
+        F.when(before.isNull() & (total == 0), "removed").otherwise("reduced").alias("outcome"),
     )
+
+
+def _by_address(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select(address_key().alias("address"), F.struct("*").alias(name))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendledger.operators.layout import check_files, error_codes
-from sendledger.operators.parsing import parse_reports
+from sendledger.operators.parsing import IndexedReports, index_reports
 from sendledger.operators.repair import salvage
 from sendledger.operators.screening import LoadRules
 from sendledger.plans.load import run_load, verdicts
 from sendledger.plans.run import Run
 from sendledger.sources.archive import Archive
 from sendledger.sources.inbox import Inbox
+from sendledger.sources.scratch import materialize
 from sendledger.sources.store import Store
 
 
@@ -22,9 +23,9 @@ def repair_run(store: Store, rejecting_run_id: str, stamp: datetime) -> DataFram
     The repair is named after that run, so asking for it again never loads them a second time.
     """
     run = Run(f"repair-{rejecting_run_id}", stamp, batch_no=0)
-    reports = parse_reports(Archive(store).open(rejecting_run_id))
+    reports = index_reports(Archive(store).open(rejecting_run_id))
     checked = verdicts(store).read_run(rejecting_run_id).select("file_name", "accepted", "errors")
-    return _repair(store, reports.files.join(checked, "file_name"), reports.rows, run)
+    return _repair(store, reports, reports.files.join(checked, "file_name"), run)
 
 
 def repair_inbox(store: Store, inbox: Inbox, run: Run) -> DataFrame:
@@ -34,12 +35,13 @@ def repair_inbox(store: Store, inbox: Inbox, run: Run) -> DataFrame:
     has none. Lines that can't be trusted go to the ``set_aside_lines`` table. Returns one row
     per rejected report: what was wrong, what was done, and what was loaded.
     """
-    reports = parse_reports(inbox)
-    return _repair(store, check_files(reports), reports.rows, run)
+    reports = index_reports(inbox)
+    return _repair(store, reports, check_files(reports.shapes()), run)
 
 
-def _repair(store: Store, checked_files: DataFrame, rows: DataFrame, run: Run) -> DataFrame:
-    outcome = salvage(checked_files.where(~F.col("accepted")), rows)
+def _repair(store: Store, reports: IndexedReports, checked_files: DataFrame, run: Run) -> DataFrame:
+    rejected = materialize(checked_files.where(~F.col("accepted")))
+    outcome = salvage(rejected, reports.only(rejected).parse().rows)
     set_aside = store.table("set_aside_lines").append(run.id, outcome.set_aside)
     run_load(store, outcome.inbox, run, LoadRules(lenient_types=True))
 

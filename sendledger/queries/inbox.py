@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendledger.operators import deliveries, layout
-from sendledger.operators.parsing import parse_reports
-from sendledger.operators.screening import address_errors, rows_of_files
+from sendledger.operators.parsing import index_reports
+from sendledger.operators.screening import address_errors, has_addresses
 from sendledger.plans import load, recovery
 from sendledger.plans.run import Run
 from sendledger.queries.defaults import RUN_STAMP, scratch_store
@@ -29,12 +29,12 @@ def find_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type and null count of every column of every report."""
-    return layout.column_types(parse_reports(_reports(spark, data_dir)))
+    return layout.column_types(index_reports(_reports(spark, data_dir)).shapes())
 
 
 def header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers that the sender has used and when, to spot drift."""
-    return layout.header_variants(parse_reports(_reports(spark, data_dir)))
+    return layout.header_variants(index_reports(_reports(spark, data_dir)).files)
 
 
 def check_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,16 +65,17 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of the reports whose layout is valid."""
-    reports = parse_reports(_reports(spark, data_dir))
-    valid = materialize(layout.check_files(reports).where("accepted").select("file_name"))
-    return rows_of_files(reports.rows, valid).select(*ROW_KEY, *REPORT_COLUMNS)
+    reports = index_reports(_reports(spark, data_dir))
+    valid = materialize(layout.check_files(reports.shapes()).where("accepted").select("file_name"))
+    return reports.only(valid).parse().rows.select(*ROW_KEY, *REPORT_COLUMNS)
 
 
 def email_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address in the reports that is malformed or on a domain that takes no mail."""
-    reports = parse_reports(_reports(spark, data_dir))
+    reports = index_reports(_reports(spark, data_dir))
+    rows = reports.only(reports.files.where(has_addresses())).parse().rows
     lookups = read_table(spark, data_dir, "mail_domains")
-    return address_errors(reports.files.select("file_name", "header"), reports.rows, lookups)
+    return address_errors(materialize(rows.select(*ROW_KEY, "email")), lookups)
 
 
 def repair_rejected_reports(
@@ -99,4 +100,4 @@ def _reports(spark: SparkSession, data_dir: str) -> Inbox:
 
 
 def _checked_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layout.check_files(parse_reports(_reports(spark, data_dir)))
+    return layout.check_files(index_reports(_reports(spark, data_dir)).shapes())

@@ -78,7 +78,7 @@ def struct_of(**columns: DataType) -> StructType:
 class TableSpec:
     """A stored table: a surrogate key, two audit times, its content, and tracing columns.
 
-    Tracing columns tell which report a row came from, or what the latest load did to it.
+    Tracing columns tell which run and report a row came from, or what its last change was.
     They are null on history that was loaded by other means, and exports leave them out.
     The other attributes are the constraints that the table has in a relational database.
     """
@@ -107,7 +107,7 @@ FACTS = TableSpec(
     name="estadistica",
     id_column="id_estadistica",
     content={field.column: field.data_type for field in REPORT_FIELDS},
-    tracing={"file_name": TEXT, "row_no": INTEGER},
+    tracing={"file_name": TEXT, "row_no": INTEGER, "run_id": TEXT},
     required=("email", *COUNTER_COLUMNS),
     text_limits={field.column: field.max_length for field in REPORT_FIELDS if field.max_length},
 )
@@ -125,7 +125,7 @@ ERRORS = TableSpec(
     name="errores",
     id_column="id_error",
     content={"name_register": TEXT, "message_error": TEXT},
-    tracing={"error_code": TEXT, "row_no": INTEGER, "detail": TEXT},
+    tracing={"error_code": TEXT, "row_no": INTEGER, "detail": TEXT, "run_id": TEXT},
     required=("name_register", "message_error"),
     text_limits={"name_register": FILE_NAME_LIMIT, "message_error": MESSAGE_LIMIT},
 )
@@ -137,11 +137,18 @@ RUN_LOG = TableSpec(
         "registers_corrects": INTEGER,
         "processing_time": DECIMAL,
     },
-    tracing={},
+    tracing={"run_id": TEXT},
     required=("registers_founds", "registers_corrects", "processing_time"),
     text_limits={},
 )
 STORED_TABLES = (FACTS, VISITORS, ERRORS, RUN_LOG)
+QUARANTINE_SCHEMA = struct_of(
+    file_name=TEXT,
+    row_no=INTEGER,
+    **dict.fromkeys(REPORT_COLUMNS, TEXT),
+    reason=TEXT,
+    loaded_at=TIME,
+)
 
 # Every table of a data folder. Narrower stored numbers are widened as they are read.
 TABLE_SCHEMAS = {

@@ -7,11 +7,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # The rows that a stream has seen are remembered for good, so they belong on disk, not the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM doesn't compile longer methods, so Spark had better split them up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load generates some 150 classes, and a stream needs them again for every batch.

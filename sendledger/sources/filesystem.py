@@ -3,8 +3,10 @@
 import re
 import uuid
 from contextlib import closing
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -56,6 +58,26 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def size_and_time(spark: SparkSession, uri: str) -> tuple[int, int]:
+    """A file's bytes and its modification time in milliseconds, by its percent-encoded URI."""
+    file_system, path = _resolve(spark, spark._jvm.java.net.URI(uri))
+    status = file_system.getFileStatus(path)
+    return status.getLen(), status.getModificationTime()
+
+
+def for_tasks(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
+    """A folder's file system and path in a form that Python tasks can use."""
+    uri = quote(qualified_uri(spark, folder), safe="%/:@")
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 class TemporaryFolder:
     """A folder made here under a fresh name. It goes when the application ends, at the latest."""
 
@@ -71,6 +93,6 @@ class TemporaryFolder:
         self._file_system.delete(self._path, True)
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def _resolve(spark: SparkSession, location: str | JavaObject) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

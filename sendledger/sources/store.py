@@ -1,16 +1,6 @@
-"""The folder of Parquet tables that the jobs write to.
+"""The folder of Parquet tables that the jobs write to. A store has one writer at a time."""
 
-Every write goes to a new subfolder, ``<table>/<sequence>-<append|replace>-<run id>``, and
-counts once Spark has put its ``_SUCCESS`` marker there. So a write is whole or absent, a
-retry can tell what is already done, and nothing is ever overwritten or deleted, on object
-stores too. A store has one writer at a time.
-"""
-
-import re
-from dataclasses import dataclass
-from functools import reduce
-from itertools import takewhile
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +9,7 @@ from pyspark.sql.types import StructType
 from sendledger.schema import (
     ERRORS,
     FACTS,
+    QUARANTINE_SCHEMA,
     RUN_LOG,
     STORED_TABLES,
     TABLE_SCHEMAS,
@@ -27,101 +18,10 @@ from sendledger.schema import (
     TableSpec,
     struct_of,
 )
-from sendledger.sources.filesystem import literal_path, matching_paths, qualified_path
-from sendledger.sources.tables import empty_table
+from sendledger.sources.filesystem import literal_path, qualified_path
+from sendledger.sources.table import STORED_FILE, Table, with_stored_file
 
 _FIRST_USE = "first-use"
-_RUN_ID = re.compile(r"[\w.-]+")
-_WRITE_PREFIX_GLOB = "????????-{append,replace}-"
-
-
-class _Write(NamedTuple):
-    sequence: int
-    mode: str
-    run_id: str
-
-    @classmethod
-    def parse(cls, name: str) -> "_Write":
-        sequence, mode, run_id = name.split("-", 2)
-        return cls(int(sequence), mode, run_id)
-
-    @property
-    def name(self) -> str:
-        return f"{self.sequence:08d}-{self.mode}-{self.run_id}"
-
-
-@dataclass(frozen=True)
-class Table:
-    """One table: its latest replacement, or else its ``history``, plus the later appends."""
-
-    spark: SparkSession
-    folder: str
-    schema: StructType | None = None
-    history: DataFrame | None = None
-
-    def read(self, before_run: str | None = None) -> DataFrame:
-        """The current content, or the content that the given run found."""
-        writes, history = self._content(before_run)
-        parts = [self._read(writes)] if writes else []
-        if history is not None:
-            parts.append(history)
-        if parts:
-            return reduce(DataFrame.unionByName, parts)
-        if self.schema is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.folder}")
-        return empty_table(self.spark, self.schema)
-
-    def has_run(self, run_id: str) -> bool:
-        """Whether this run's write is complete."""
-        return bool(self._completed(literal_path(run_id)))
-
-    def read_run(self, run_id: str, schema: StructType | None = None) -> DataFrame:
-        """What one run wrote. A ``schema`` reaches columns beyond those of the table."""
-        writes = self._completed(literal_path(run_id))
-        if not writes:
-            raise FileNotFoundError(f"Run {run_id} has written nothing to {self.folder}")
-        return self._read(writes, schema)
-
-    def last_id(self, id_column: str) -> int:
-        """The greatest id, or 0. Appends only raise ids, so the newest rows are enough."""
-        writes, history = self._content()
-        for write in reversed(writes):
-            if (greatest := self._read([write]).agg(F.max(id_column)).first()[0]) is not None:
-                return greatest
-        return 0 if history is None else history.agg(F.max(id_column)).first()[0] or 0
-
-    def append(self, run_id: str, rows: DataFrame) -> DataFrame:
-        """Add rows, unless this run has already done so. Returns the run's rows, read back."""
-        return self._write("append", run_id, rows)
-
-    def replace(self, run_id: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, once per run. Returns the run's rows, read back."""
-        return self._write("replace", run_id, rows)
-
-    def _write(self, mode: str, run_id: str, rows: DataFrame) -> DataFrame:
-        if not _RUN_ID.fullmatch(run_id):
-            raise ValueError(f"A run id may hold letters, digits, '_', '.' and '-': {run_id!r}")
-        if not self.has_run(run_id):
-            started = matching_paths(self.spark, self.folder, f"{_WRITE_PREFIX_GLOB}*")
-            last = max((_Write.parse(path.split("/")[-1]).sequence for path in started), default=0)
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.folder}/{_Write(last + 1, mode, run_id).name}")
-        return self.read_run(run_id, rows.schema)
-
-    def _completed(self, run_glob: str = "*") -> list[_Write]:
-        pattern = f"{_WRITE_PREFIX_GLOB}{run_glob}/_SUCCESS"
-        markers = matching_paths(self.spark, self.folder, pattern)
-        return sorted(_Write.parse(marker.split("/")[-2]) for marker in markers)
-
-    def _content(self, before_run: str | None = None) -> tuple[list[_Write], DataFrame | None]:
-        writes = list(takewhile(lambda write: write.run_id != before_run, self._completed()))
-        replacements = [index for index, write in enumerate(writes) if write.mode == "replace"]
-        return (writes[replacements[-1] :], None) if replacements else (writes, self.history)
-
-    def _read(self, writes: list[_Write], schema: StructType | None = None) -> DataFrame:
-        schema = schema or self.schema
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(literal_path(f"{self.folder}/{write.name}") for write in writes))
 
 
 class Store:
@@ -146,14 +46,15 @@ class Store:
             raise ValueError(f"The history of {folder} is {recorded}, not {wanted}")
         return cls(spark, folder, recorded)
 
-    def table(self, name: str, schema: StructType | None = None) -> Table:
+    def table(self, name: str, schema: StructType | None = None, key: Sequence[str] = ()) -> Table:
         """A table that starts empty, such as a quarantine or a dashboard feed."""
-        return Table(self.spark, f"{self.folder}/{name}", schema)
+        return Table(self.spark, f"{self.folder}/{name}", schema, key=key)
 
     def stored(self, spec: TableSpec) -> Table:
         """One of the four tables that the load feeds."""
-        history = read_table(self.spark, self.history_dir, spec.name) if self.history_dir else None
-        return Table(self.spark, f"{self.folder}/{spec.name}", spec.schema, history)
+        history = _with_files(self.spark, self.history_dir, spec) if self.history_dir else None
+        folder = f"{self.folder}/{spec.name}"
+        return Table(self.spark, folder, spec.schema, history, key=[spec.id_column])
 
     @property
     def facts(self) -> Table:
@@ -175,6 +76,11 @@ class Store:
         """One row per finished load."""
         return self.stored(RUN_LOG)
 
+    @property
+    def quarantine(self) -> Table:
+        """Raw rows that were kept out of the facts, with the columns at fault as ``reason``."""
+        return self.table("quarantine", QUARANTINE_SCHEMA)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, with its declared schema.
@@ -182,11 +88,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A data folder has a ``<name>.parquet`` per table. The folder of a lasting store serves as
     one too, with the current content of its four tables.
     """
-    origin = _origin(spark, data_dir)
     for spec in STORED_TABLES:
-        if spec.name == name and origin.has_run(_FIRST_USE):
-            return Store(spark, data_dir, origin.read().first()["history_dir"]).stored(spec).read()
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_parquet_location(data_dir, name))
+        if spec.name == name:
+            return _with_files(spark, data_dir, spec).drop(STORED_FILE)
+    return _scan(spark, data_dir, name)
 
 
 def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -194,6 +99,18 @@ def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataF
     return spark.read.parquet(_parquet_location(data_dir, name))
 
 
+def _with_files(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    origin = _origin(spark, data_dir)
+    if origin.has_run(_FIRST_USE):
+        store = Store(spark, data_dir, origin.read().first()["history_dir"])
+        return store.stored(spec).read_with_files()
+    return with_stored_file(_scan(spark, data_dir, spec.name), spec.name)
+
+
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_parquet_location(data_dir, name))
+
+
 def _parquet_location(data_dir: str, name: str) -> str:
     return literal_path(f"{data_dir}/{name}.parquet")
 

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sendledger.operators.error_log import merge_bursts, short_bursts
+from sendledger.operators.error_log import bursts_within_reach, merge_bursts, short_bursts
 from sendledger.plans.run import Run
 from sendledger.schema import INTEGER, TEXT, TIME, struct_of
 from sendledger.sources.scratch import materialize
-from sendledger.sources.store import Store, Table
+from sendledger.sources.store import Store
+from sendledger.sources.table import Table
 from sendledger.streaming.runner import DRAIN, Schedule, start
 
+_KEY = ["name_register", "started_at"]
 _INCIDENTS = struct_of(
     name_register=TEXT,
     started_at=TIME,
@@ -22,21 +24,20 @@ _INCIDENTS = struct_of(
 
 def incidents(store: Store) -> Table:
     """One row per file and burst of errors with no pause of more than five minutes."""
-    return store.table("incidents", _INCIDENTS)
+    return store.table("incidents", _INCIDENTS, _KEY)
 
 
 def track_incidents(errors: DataFrame, store: Store, schedule: Schedule = DRAIN) -> StreamingQuery:
-    """Merge each batch into the ``incidents`` of the files that it names.
+    """Merge each batch into the ``incidents`` that it can reach, and write only those.
 
     A session window would need a watermark and drop late errors. Here the table is the state,
     so an error of any age can still extend an incident or join two.
     """
 
     def merge(batch: DataFrame, run: Run) -> None:
-        known, new = incidents(store).read(), materialize(short_bursts(batch))
-        files = new.select("name_register").distinct()
-        touched = known.join(files, "name_register", "left_semi").unionByName(new)
-        untouched = known.join(files, "name_register", "left_anti")
-        incidents(store).replace(run.id, untouched.unionByName(merge_bursts(touched)))
+        new = materialize(short_bursts(batch))
+        touched = materialize(bursts_within_reach(incidents(store).read(), new))
+        merged = materialize(merge_bursts(touched.unionByName(new)))
+        incidents(store).upsert(run.id, merged, removed=touched.join(merged, _KEY, "left_anti"))
 
     return start("incidents", errors, store, merge, schedule)

@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sendledger.operators.screening import DEFAULT_RULES, LoadRules
 from sendledger.plans.load import run_load
 from sendledger.plans.run import Run
-from sendledger.sources.archive import Archive
 from sendledger.sources.drop_folder import DropFolder
 from sendledger.sources.store import Store
-from sendledger.streaming.runner import DRAIN, Schedule, start
+from sendledger.streaming.runner import DRAIN, Schedule, files_of_batch, start
 
 
 def watch_drop_folder(
@@ -25,6 +24,6 @@ def watch_drop_folder(
     """
 
     def load(batch: DataFrame, run: Run) -> None:
-        run_load(store, folder.inbox_of_batch(batch, Archive(store).files.read()), run, rules)
+        run_load(store, folder.inbox_of_batch(batch, files_of_batch(store, run)), run, rules)
 
     return start("intake", folder.read_stream(max_files_per_batch), store, load, schedule)

@@ -4,8 +4,10 @@ Rows come up to years late, so none of these jobs has a watermark. Their results
 on the order of rows or on how they fall into batches.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,9 +22,11 @@ from sendledger.plans.concurrency import side_by_side
 from sendledger.plans.run import Run
 from sendledger.plans.visitor_jobs import upsert_batch
 from sendledger.schema import FACTS, INTEGER, REPORT_COLUMNS, TEXT, TIME, struct_of
+from sendledger.shipping import ship_package
 from sendledger.sources.scratch import cached
-from sendledger.sources.store import Store, Table
-from sendledger.streaming.runner import DRAIN, Schedule, start
+from sendledger.sources.store import Store
+from sendledger.sources.table import Table
+from sendledger.streaming.runner import DRAIN, Schedule, start, state_on_disk
 
 FACT_AND_VISITOR, FACT_ONLY, QUARANTINE = OUTLETS = ("fact_and_visitor", "fact_only", "quarantine")
 _EVENTS = {"fecha_envio": "send_events", "fecha_open": "open_events", "fecha_click": "click_events"}
@@ -86,24 +90,25 @@ def route_rows(
 def drop_repeats(rows: DataFrame, store: Store, schedule: Schedule = DRAIN) -> StreamingQuery:
     """Append each row to ``distinct_rows`` the first time that it is seen.
 
-    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a row sent
-    a billion times doesn't land on one task. Its state is the time of the first and the latest
-    batch that held the row, which are equal only at the first sighting. That state is never
-    evicted, so run it on the RocksDB state store, as ``build_session`` does.
+    The state is a SHA-256 per distinct row. It is never evicted, so it is kept on disk. Tasks drop
+    the copies that they hold before the shuffle, so a row sent a billion times floods no task.
     """
+    ship_package(store.spark)
+    fields = rows.select(*REPORT_COLUMNS)
+    digest = F.unhex(F.sha2(F.to_json(F.array(*map(F.hex, REPORT_COLUMNS))), 256))
     first_sightings = (
-        rows.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*REPORT_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
+        fields.mapInArrow(_without_local_copies, fields.schema)
+        .withColumn("digest", digest)
+        .dropDuplicates(["digest"])
+        .drop("digest")
     )
 
     def append(batch: DataFrame, run: Run) -> None:
         _advance_state_if_repeated(distinct_rows(store), batch, run)
         distinct_rows(store).append(run.id, batch)
 
-    return start("repeats", first_sightings, store, append, schedule, output_mode="update")
+    with state_on_disk(rows.sparkSession):
+        return start("repeats", first_sightings, store, append, schedule)
 
 
 def count_hourly_activity(
@@ -124,6 +129,12 @@ def count_hourly_activity(
     return start("activity", hours, store, refresh, schedule, output_mode="complete")
 
 
+def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
 def _advance_state_if_repeated(table: Table, batch: DataFrame, run: Run) -> None:
     """State is saved only when a batch is computed, even one whose output is already stored."""
     if table.has_run(run.id):

@@ -1,19 +1,29 @@
 """What all streaming jobs share: their sources, their schedule and one run per batch."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sendledger.plans.run import Run, current_stamp
 from sendledger.schema import ERRORS, TABLE_SCHEMAS
-from sendledger.sources.filesystem import literal_path, stream_options
+from sendledger.sources.filesystem import literal_path, read_bytes, stream_options
 from sendledger.sources.scratch import scratch_scope
 from sendledger.sources.store import Store
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -65,13 +75,52 @@ def start(
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.folder}/checkpoints/{job}")
+        .option("checkpointLocation", _checkpoint(store, job))
         .trigger(**trigger)
         .foreachBatch(run_batch)
         .start()
     )
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block keep their state in RocksDB, whatever the session's default."""
+    before = {key: spark.conf.get(key, None) for key in _STATE_ON_DISK}
+    for key, value in _STATE_ON_DISK.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def files_of_batch(store: Store, run: Run) -> DataFrame:
+    """Each ``file_path`` that a stream of files took into a batch, by its checkpoint.
+
+    Unlike the rows of the batch this includes empty files, and it takes no listing of the folder.
+    """
+    checkpoint = _checkpoint(store, run.job)
+
+    def reached_by(batch_no: int) -> int:
+        offsets = read_bytes(store.spark, f"{checkpoint}/offsets/{batch_no}")
+        return json.loads(offsets.splitlines()[-1])["logOffset"]
+
+    first, last = reached_by(run.batch_no - 1) + 1 if run.batch_no else 0, reached_by(run.batch_no)
+    names = ",".join(f"{number},{number}.compact" for number in range(first, last + 1))
+    reader = store.spark.read.schema("path string, batchId long")
+    entries = reader.json(f"{literal_path(checkpoint)}/sources/0/{{{names}}}")
+    own = entries.where(F.col("batchId").between(first, last))
+    return own.selectExpr("path AS file_path").distinct()
+
+
+def _checkpoint(store: Store, job: str) -> str:
+    return f"{store.folder}/checkpoints/{job}"
+
+
 def _parquet_stream(
     spark: SparkSession, folder: str, schema: StructType, max_files_per_batch: int | None
 ) -> DataFrame:

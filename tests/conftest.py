@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from sendledger.operators import joins, visits
+from sendledger.operators import joins, ordering, visits
 from sendledger.session import build_session
 from sendledger.sources.store import Store
 from tests.odd_tables import write_odd_tables, write_tables
@@ -65,6 +65,9 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small data take the paths of large data: salted joins and many slices."""
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(ordering, "SAMPLED_SHARE", 0.5)
+    monkeypatch.setattr(ordering, "ROWS_UNSLICED", 10)
+    monkeypatch.setattr(ordering, "IDS_PER_SLICE", 50)
     monkeypatch.setattr(visits, "FILES_PER_STRETCH", 3)
     with settings(
         spark,

@@ -7,8 +7,13 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from sendledger.schema import STORED_TABLES
+from sendledger.sources.store import Store
+from sendledger.sources.table import Table
+
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
@@ -23,6 +28,27 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def fail_on_write(table_name: str) -> Iterator[None]:
+    """Expect the block to break off when it writes to that table."""
+    write = Table._write
+
+    def failing(table, *arguments):
+        if table.folder.endswith(f"/{table_name}"):
+            raise OSError("storage is down")
+        return write(table, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="storage is down"):
+        patch.setattr(Table, "_write", failing)
+        yield
+
+
+def content(store: Store) -> list[list[tuple]]:
+    """All four tables, without the ids and timings that may differ between equal loads."""
+    skipped = {"processing_time", "runs_touched", "outcome", "run_id"}
+    return [rows_of(store.stored(s).read().drop(s.id_column, *skipped)) for s in STORED_TABLES]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with every table of the data folder as a view."""
     with duckdb.connect() as connection:

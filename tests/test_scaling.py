@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sendledger.operators.components import connected_components
@@ -79,7 +80,36 @@ def test_the_visitor_summary_shuffles_once_and_reads_four_columns(spark, sample_
     assert "struct<email:string,fecha_envio:string,fecha_open:string,fecha_click:string>" in plan
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_parsing_shuffles_the_lines_once(spark, sample_dir, capsys):
-    plan = physical_plan(QUERIES["check_layout"](spark, sample_dir), capsys)
-    assert len(re.findall(r"\(\d+\) Exchange\nInput .*line_text", plan)) == 1
+@pytest.fixture
+def plans_of(spark, odd_dir, capsys, monkeypatch, as_if_large):
+    """The plans of a query's result and of all the tables that it writes on the way."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments):
+        writer._df.explain("formatted")
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return lambda name: physical_plan(QUERIES[name](spark, odd_dir), capsys)
+
+
+def exchanges_of(column, plans):
+    return len(re.findall(rf"\(\d+\) Exchange\nInput .*\b{column}#", plans))
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [("profile_column_types", 0), ("check_layout", 0), ("accepted_rows", 1), ("email_errors", 1)],
+)
+def test_lines_are_shuffled_only_to_be_numbered(plans_of, name, shuffles):
+    assert exchanges_of("line_text", plans_of(name)) == shuffles
+
+
+def test_streaks_shuffle_the_facts_once(plans_of):
+    assert exchanges_of("id_estadistica", plans_of("unopened_streaks")) == 1
+
+
+def test_households_are_joined_on_numbers_after_two_scans(plans_of):
+    plans = plans_of("link_addresses_by_ip")
+    assert len(re.findall(r"Location: .*estadistica", plans)) == 2
+    assert "struct<a:bigint,b:bigint>" in plans

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from sendledger.schema import INTEGER, TEXT, struct_of
 from sendledger.sources.scratch import (
     SHARED_FOLDER_SETTING,
     materialize,
@@ -35,6 +36,35 @@ def test_appends_add_up_and_a_replacement_supersedes_them(spark, store):
     assert table.last_id("id") == 6
 
 
+def test_upserts_lay_new_versions_over_old_ones_and_get_compacted(spark, store, monkeypatch):
+    def versions(*rows):
+        return spark.createDataFrame(rows, table.schema)
+
+    monkeypatch.setattr("sendledger.sources.table.UPSERTS_BEFORE_COMPACTION", 2)
+    table = store.table("letters", struct_of(id=INTEGER, letter=TEXT), key=["id"])
+    table.replace("a", versions((1, "a"), (2, "a"), (3, "a")))
+    table.upsert("b", versions((2, "b"), (4, "b")), removed=versions((3, None)))
+    table.upsert("c", versions((3, "c")), removed=versions((4, None)))
+    assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "c")]
+    assert (table.last_id("id"), table.superseded_folders()) == (4, [])
+
+    table.upsert("d", versions((1, "d")))
+    assert rows_of(table.read()) == [(1, "d"), (2, "b"), (3, "c")]
+    assert rows_of(table.read_after("b", letter="kept")) == [(1, "kept"), (2, "b"), (4, "b")]
+    assert len(table.superseded_folders()) == 3
+
+
+def test_a_rewrite_touches_only_the_files_of_its_rows(spark, store):
+    table = store.table("numbers", struct_of(id=INTEGER), key=["id"])
+    table.append("a", spark.range(0, 100, 1, numPartitions=10))
+    for run_id, gone in (("b", 15), ("b", 16), ("c", 17)):
+        outgoing = table.read_with_files().where(F.col("id") == gone)
+        table.rewrite(run_id, outgoing, incoming=spark.range(-gone, 1 - gone))
+    assert ids(table.read()) == [-17, -15, *(n for n in range(100) if n not in (15, 17))]
+    assert table.read_run("b").count() == 10
+    assert table.last_id("id") == 99
+
+
 def test_a_second_write_of_a_run_changes_nothing(spark, store):
     table = store.table("numbers")
     table.append("a", spark.range(2))

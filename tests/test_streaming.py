@@ -14,7 +14,8 @@ from sendledger.plans.receipts import file_receipts
 from sendledger.queries import sql
 from sendledger.queries.defaults import RUN_STAMP
 from sendledger.schema import REPORT_COLUMNS, ROW_KEY, TIME_COLUMNS, VISITOR_COLUMNS
-from sendledger.sources.store import Store, Table, read_table
+from sendledger.sources.store import Store, read_table
+from sendledger.sources.table import Table
 from sendledger.streaming import rows as row_jobs
 from sendledger.streaming.incidents import incidents, track_incidents
 from sendledger.streaming.intake import watch_drop_folder

@@ -45,6 +45,13 @@ def test_an_upsert_keeps_ids_and_audit_times_right(store, rows, odd_dir):
             assert updated_at == (RUN.stamp if outcome == "updated" else before[email][2])
 
 
+def test_a_batch_of_one_row_writes_one_row(store, rows):
+    before = store.visitors.read().count()
+    batch = rows.where("email = 'peña@correo.example'").limit(1)
+    after = visitor_jobs.upsert_rows(store, batch, RUN)
+    assert (store.visitors.read_run(RUN.id).count(), after.count()) == (1, before)
+
+
 def test_the_manual_load_takes_only_the_named_files(store, rows):
     def total(visitors):
         return sum(count for (count,) in rows_of(visitors, "visitas_totales"))
@@ -61,7 +68,7 @@ def test_every_row_is_appended_or_quarantined_once(store, rows):
         fact_jobs.append_rows(store, rows, RUN)
     key = ("file_name", "row_no")
     appended = rows_of(store.facts.read().dropna(subset=key), *key)
-    withheld = rows_of(fact_jobs.quarantine(store).read(), *key)
+    withheld = rows_of(store.quarantine.read(), *key)
     assert withheld
     assert sorted(appended + withheld) == rows_of(rows, *key)
 
