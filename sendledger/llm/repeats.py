@@ -12,16 +12,12 @@ Hashes only decide where passages meet. They are compared by content, so the res
 """
 
 import math
-from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from sendledger.llm.arrays import (
     binary_array,
@@ -33,16 +29,14 @@ from sendledger.llm.arrays import (
     sums_between,
 )
 from sendledger.llm.corpus import texts_of
+from sendledger.llm.packets import PACKETS, Post, unpack
 from sendledger.llm.passages import CROWDED, SHARED, UNIQUE, Passages, Shard, WindowSearch
 from sendledger.shipping import ship_package
 
 _ROW_BYTES = 64
-_ANCHOR_CLASSES = -1
-_SENDER = ("shard", "bundle", "bucket")
-_MESSAGE = pa.schema(
-    dict.fromkeys(_SENDER, pa.int64()) | {"head": pa.binary(), "body": pa.binary()}
-)
-_MESSAGES = from_arrow_schema(_MESSAGE)
+# The topic of messages on anchors. Those on passages have the number of their bundle.
+_ANCHORS = -1
+_NOTHING = np.empty(0, np.int64)
 # A lane is the lowest byte of an address. A bucket forms its blocks from whole lanes.
 _HEAD = np.dtype(
     [("size", "<u4"), ("windows", "<u2"), ("lane", "u1"), ("copies", "u1"), ("owner", "<i8")]
@@ -53,12 +47,14 @@ _HEAD = np.dtype(
 class Sizing:
     """How much a task holds at once. It changes the plan, never the result.
 
-    An anchor that occurs more than ``crowded_above`` times is split over all buckets.
+    An anchor that occurs more than ``crowded_above`` times is split over all buckets. With more
+    than ``direct_shards`` shards, messages go by way of relays.
     """
 
     shard_bytes: int = 8 << 20
     block_bytes: int = 1 << 19
     crowded_above: int = 20_000
+    direct_shards: int = 8_192
 
 
 def remove_repeats(docs: DataFrame, search: WindowSearch, sizing: Sizing) -> DataFrame:
@@ -68,24 +64,22 @@ def remove_repeats(docs: DataFrame, search: WindowSearch, sizing: Sizing) -> Dat
     texts = texts_of(docs)
     size, rows = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     shards = math.ceil(((size or 0) + rows * _ROW_BYTES) / sizing.shard_bytes)
-    steps = _Steps(search, sizing, max(shards, spark.sparkContext.defaultParallelism))
-
-    # Each of these two exchanges is written once and read by several stages.
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(steps.buckets))
-    by_shard = texts.withColumn("shard", shard).repartition("shard").groupBy("shard")
-    classes = (
-        by_shard.applyInArrow(lambda docs: steps.count_anchors(docs), _MESSAGES)
-        .groupBy("bucket")
-        .applyInArrow(lambda counts: steps.classify_anchors(counts), _MESSAGES)
-        .repartition("shard")
-    )
-    verdicts = (
-        by_shard.cogroup(classes.groupBy("shard"))
-        .applyInArrow(lambda docs, answers: steps.send_passages(docs, answers), _MESSAGES)
-        .groupBy("bucket")
-        .applyInArrow(lambda parcels: steps.judge_passages(parcels), _MESSAGES)
+    post = Post(max(shards, spark.sparkContext.defaultParallelism), sizing.direct_shards)
+    steps = _Steps(search, sizing, post)
+
+    # The exchanges of the texts and of the classes are written once and read by several stages.
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(post.places))
+    by_shard = texts.withColumn("place", shard).repartition("place").groupBy("place")
+    counts = by_shard.applyInArrow(lambda docs: steps.count_anchors(docs), PACKETS)
+    by_bucket = post.deliver(counts).groupBy("place")
+    classes = by_bucket.applyInArrow(lambda counts: steps.classify_anchors(counts), PACKETS)
+    classes = post.deliver(classes).repartition("place")
+    passages = by_shard.cogroup(classes.groupBy("place")).applyInArrow(
+        lambda docs, answers: steps.send_passages(docs, answers), PACKETS
     )
-    return by_shard.cogroup(classes.unionByName(verdicts).groupBy("shard")).applyInArrow(
+    by_bucket = post.deliver(passages).groupBy("place")
+    verdicts = by_bucket.applyInArrow(lambda passages: steps.judge_passages(passages), PACKETS)
+    return by_shard.cogroup(classes.union(post.deliver(verdicts)).groupBy("place")).applyInArrow(
         lambda docs, answers: steps.cut_repeats(docs, answers),
         "doc_id long, length long, spans array<struct<start: long, end: long>>, kept binary",
     )
@@ -93,45 +87,42 @@ def remove_repeats(docs: DataFrame, search: WindowSearch, sizing: Sizing) -> Dat
 
 @dataclass(frozen=True)
 class _Steps:
-    """The work of the tasks. A message holds all that a shard and a bucket tell each other."""
+    """The work of the tasks. There are as many buckets as shards."""
 
     search: WindowSearch
     sizing: Sizing
-    buckets: int
+    post: Post
 
     def count_anchors(self, docs: pa.Table) -> pa.Table:
         addresses, counts = np.unique(self._shard(docs).addresses, return_counts=True)
-        keys, counts = addresses.astype("<u4"), counts.astype("<u4")
-        return _messages(
-            (docs["shard"][0], _ANCHOR_CLASSES, bucket, _pack(counts[own]), _pack(keys[own]))
-            for bucket, own in _by_bucket(addresses)
-        )
-
-    def classify_anchors(self, questions: pa.Table) -> pa.Table:
-        keys, bounds = _unpack(questions["body"], "<u4")
+        keys, each = addresses.astype("<u4"), np.arange(len(addresses) + 1)
+        return self._ask(docs, _ANCHORS, addresses, counts.astype("<u4"), keys, each)
+
+    def classify_anchors(self, packets: pa.Table) -> pa.Table:
+        questions = unpack(packets)
+        keys, bounds = _values(questions["body"], "<u4")
         places = np.unique(keys, return_inverse=True)[1]
-        totals = np.bincount(places, _unpack(questions["head"], "<u4")[0])[places]
+        totals = np.bincount(places, _values(questions["head"], "<u4")[0])[places]
         is_crowded = totals > self.sizing.crowded_above
         classes = np.select([totals == 1, is_crowded], [UNIQUE, CROWDED], SHARED)
-        return _answers(questions, classes.astype(np.uint8), bounds)
+        return self._answer(questions, classes.astype(np.uint8), bounds)
 
-    def send_passages(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
-        classes = _by_bundle(answers).get(_ANCHOR_CLASSES, np.empty(0))
-        parcels = []
-        for number, (passages, addresses, _) in enumerate(self._shard(docs).bundles(classes)):
+    def send_passages(self, docs: pa.Table, packets: pa.Table) -> pa.Table:
+        bundles = self._shard(docs).bundles(_answers_by_topic(packets).get(_ANCHORS, _NOTHING))
+        sent = [packets[:0]]
+        for number, (passages, addresses, _) in enumerate(bundles):
             data, bounds = flat_bytes(passages.content)
             head = np.empty(len(addresses), _HEAD)
             head["size"], head["windows"] = np.diff(bounds), passages.windows
             head["lane"], head["owner"] = addresses, passages.owners
             head["copies"] = np.minimum(passages.copies, 2)
-            for bucket, own in _by_bucket(addresses):
-                body = data[bounds[own.start] : bounds[own.stop]]
-                parcels.append((docs["shard"][0], number, bucket, _pack(head[own]), _pack(body)))
-        return _messages(parcels)
-
-    def judge_passages(self, parcels: pa.Table) -> pa.Table:
-        head, parcel_bounds = _unpack(parcels["head"], _HEAD)
-        content = binary_array(_unpack(parcels["body"], np.uint8)[0], bounds_of(head["size"]))
+            sent.append(self._ask(docs, number, addresses, head, data, bounds))
+        return pa.concat_tables(sent)
+
+    def judge_passages(self, packets: pa.Table) -> pa.Table:
+        questions = unpack(packets)
+        head, message_bounds = _values(questions["head"], _HEAD)
+        content = binary_array(_values(questions["body"], np.uint8)[0], bounds_of(head["size"]))
         windows = head["windows"].astype(np.int64)
         order = np.argsort(head["lane"], kind="stable")
         lane_bounds = bounds_of(np.bincount(head["lane"]))
@@ -145,46 +136,61 @@ class _Steps:
         starts = np.empty_like(order)
         starts[order] = bounds_of(windows[order])[:-1]
         as_asked = gather(np.concatenate(verdicts), starts, windows)
-        return _answers(parcels, as_asked, bounds_of(windows)[parcel_bounds])
+        return self._answer(questions, as_asked, bounds_of(windows)[message_bounds])
 
-    def cut_repeats(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
-        shard, answers = self._shard(docs), _by_bundle(answers)
-        bundles = enumerate(shard.bundles(answers.get(_ANCHOR_CLASSES, np.empty(0))))
+    def cut_repeats(self, docs: pa.Table, packets: pa.Table) -> pa.Table:
+        shard, answers = self._shard(docs), _answers_by_topic(packets)
+        bundles = enumerate(shard.bundles(answers.get(_ANCHORS, _NOTHING)))
         return shard.without(bundle.repeated_starts(answers[n] > 0) for n, bundle in bundles)
 
     def _shard(self, docs: pa.Table) -> Shard:
-        return Shard(docs, self.search, self.buckets)
-
-
-def _by_bucket(addresses: np.ndarray) -> list[tuple[int, slice]]:
-    buckets = addresses >> 32
-    bounds = [*run_starts(buckets).tolist(), len(buckets)]
-    return [(buckets[start], slice(start, end)) for start, end in pairwise(bounds)]
-
-
-def _by_bundle(answers: pa.Table) -> dict[int, np.ndarray]:
-    """The answers to each bundle, in the order of its questions."""
-    answers = answers.sort_by([("bundle", "ascending"), ("bucket", "ascending")])
-    values, bounds = _unpack(answers["body"], np.uint8)
-    numbers, firsts = np.unique(answers["bundle"], return_index=True)
-    return dict(zip(numbers.tolist(), np.split(values, bounds[firsts[1:]])))
-
-
-def _answers(questions: pa.Table, values: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    senders = zip(*(questions[name].to_pylist() for name in _SENDER))
-    parts = np.split(values, bounds[1:-1])
-    return _messages((*sender, None, _pack(part)) for sender, part in zip(senders, parts))
-
-
-def _messages(rows: Iterable[tuple]) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(_MESSAGE.names, row)) for row in rows], _MESSAGE)
-
-
-def _pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes(), level=1)
-
-
-def _unpack(packed: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The values of all messages in a row, and the bounds of each message."""
-    parts = [np.frombuffer(zstandard.decompress(part), dtype) for part in packed.to_pylist()]
-    return np.concatenate([np.empty(0, dtype), *parts]), bounds_of([len(part) for part in parts])
+        return Shard(docs, self.search, self.post.places)
+
+    def _ask(
+        self,
+        docs: pa.Table,
+        topic: int,
+        addresses: np.ndarray,
+        head: np.ndarray,
+        body: np.ndarray,
+        body_bounds: np.ndarray,
+    ) -> pa.Table:
+        """Send each bucket the part of the head and of the body that belongs to its addresses."""
+        bounds = np.append(run_starts(addresses >> 32), len(addresses))
+        buckets = addresses[bounds[:-1]] >> 32
+        questions = {
+            "recipient": buckets,
+            "sender": np.full_like(buckets, docs["place"][0].as_py()),
+            "topic": np.full_like(buckets, topic),
+            "head": _cut(head, bounds),
+            "body": _cut(body, body_bounds[bounds]),
+        }
+        return self.post.send(pa.table(questions))
+
+    def _answer(self, questions: pa.Table, values: np.ndarray, bounds: np.ndarray) -> pa.Table:
+        answers = {
+            "recipient": questions["sender"],
+            "sender": questions["recipient"],
+            "topic": questions["topic"],
+            "head": pa.nulls(len(questions), pa.binary()),
+            "body": _cut(values, bounds),
+        }
+        return self.post.send(pa.table(answers).sort_by("recipient"))
+
+
+def _answers_by_topic(packets: pa.Table) -> dict[int, np.ndarray]:
+    """The answers on each topic, in the order of its questions."""
+    answers = unpack(packets).sort_by([("topic", "ascending"), ("sender", "ascending")])
+    values, bounds = _values(answers["body"], np.uint8)
+    topics, firsts = np.unique(answers["topic"], return_index=True)
+    return dict(zip(topics.tolist(), np.split(values, bounds[firsts[1:]])))
+
+
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return binary_array(values.view(np.uint8), bounds * values.itemsize)
+
+
+def _values(parts: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of ``_cut``."""
+    data, bounds = flat_bytes(parts.combine_chunks())
+    return data.view(dtype), bounds // np.dtype(dtype).itemsize

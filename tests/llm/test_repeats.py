@@ -15,8 +15,8 @@ from sendledger.llm.substring_dedup import ReferenceBlock, remove_repeated_words
 from sendledger.llm.suffix_dedup import common_prefixes, remove_seen_bytes, suffix_array
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose
 
-# Many shards and blocks, and most anchors that repeat count as crowded.
-AS_IF_LARGE = Sizing(shard_bytes=20_000, block_bytes=2_000, crowded_above=3)
+# Many shards, relays and blocks, and most anchors that repeat count as crowded.
+AS_IF_LARGE = Sizing(shard_bytes=20_000, block_bytes=2_000, crowded_above=3, direct_shards=4)
 
 
 @pytest.fixture(scope="module")
