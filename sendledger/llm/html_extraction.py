@@ -32,8 +32,8 @@ def extract_articles(pages: DataFrame, pages_per_cohort: int = PAGES_PER_COHORT)
         F.count("*") / pages_per_cohort, F.sum(F.octet_length("html")) / BYTES_PER_COHORT
     )
     large_hosts = pages.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where("cohorts > 1")
-    dealt = F.pmod(F.xxhash64("page_id", "url"), "cohorts")
-    cohort = F.when(F.isnull("host"), F.xxhash64("page_id", "html")).otherwise(dealt)
+    draw = F.xxhash64("page_id", "html")
+    cohort = F.when(F.isnull("host"), draw).otherwise(F.pmod(draw, "cohorts"))
     return (
         join_lookup(pages, materialize(large_hosts), ["host"], "left", spread_by=["page_id", "url"])
         .select("page_id", "url", "html", "host", cohort.alias("cohort"))

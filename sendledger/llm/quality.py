@@ -15,7 +15,7 @@ from sendledger.sources.scratch import materialize
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_PEERS = 50
-KEEP_LEVEL = 0.9999
+KEEP_LEVEL = 0.999_999
 SYMBOLS = "[#*$%&|<>]"
 
 # Each statistic is transformed to be about normal on prose, and has a least spread that matters.

@@ -18,8 +18,9 @@ def unmarked_page(page):
     title, *paragraphs = blocks_of(page)
     offer = "<div><p>Offer of the week</p></div>" * (page % 2)
     return (
-        f"<div><p>{prose('greeting', 200)}</p></div>{offer}<div><div><a href=/{page}>Link {page}</a>"
-        f"</div><div><h2>{title}</h2><p>{'<p>'.join(paragraphs)}<p>Tell your friends!</div>"
+        f"<div><p>{prose('greeting', 200)}</p></div>{offer}"
+        f"<div><div><a href=/{page}>Link {page}</a></div>"
+        f"<div><h2>{title}</h2><p>{'<p>'.join(paragraphs)}<p>Tell your friends!</div>"
         f"<div>Visitor {page}</div></div><div>{prose('imprint', 80)}</div>"
     )
 
@@ -60,8 +61,8 @@ def test_copies_of_one_article_keep_it():
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<p> a &amp;amp; &lt;b&gt;\n&#233;<i>t</i>&eacute;<br>c </p><!-- x -->", "a &amp; <b> été c"),
-        ("<article>a<ul><li>b<li>c</ul>d<table><tr><td>e<td>f</table></article>", "a\nb\nc\nd\ne\nf"),
+        ("<p> a &amp;amp; &lt;b&gt;\n&#233;<i>t</i>&eacute;<br>c <!--x-->", "a &amp; <b> été c"),
+        ("<article>a<ul><li>b<li>c</ul>d<table><tr><td>e<td>f</article>", "a\nb\nc\nd\ne\nf"),
         ("<p>a <span hidden><span>x</span>y</span>b<button>z</button> c<style>p{}", "a b c"),
         ("<form><main><p>Inside a form</main></form>", "Inside a form"),
         ("<nav>Menu</nav><article></article>", ""),

@@ -16,7 +16,8 @@ def data_folder(spark, folder, rows):
 
 
 def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
-    clean = [(n, prose(n, 100), "en" if n % 5 else None, "a" if n < 10 else None) for n in range(20)]
+    sources = enumerate(["a"] * 10 + [None] * 10)
+    clean = [(n, prose(n, 100), "en" if n % 5 else None, source) for n, source in sources]
     no_language = [(30, None, "en", "a"), (31, "", "en", "a"), (32, "1 2 3", None, None)]
     copies = [clean[0], (40, clean[1][1].upper(), "en", "b"), (None, clean[2][1], "en", "b")]
     leak = (50, f"{prose(50, 20_000)} {prose('item', 30)}", "en", "a")

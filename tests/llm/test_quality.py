@@ -25,7 +25,8 @@ def counts_of(text):
 
 
 def test_statistics_equal_plain_counts(spark):
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c x a b c", "l\n \nl\n \nl\r\n<#>\n", "ab c d a bc d"]
+    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c x a b c", "ab c d a bc d"]
+    texts += ["l\n \nl\n \nl\r\n<#>\n"]
     texts += [prose(0, 30_000), prose(1, 40) * 3, " ".join(prose(2, 300)[::3])]
     found = text_statistics(documents(spark, list(enumerate(texts))))
     wanted = [(n, *counts_of(text or "")) for n, text in enumerate(texts)]

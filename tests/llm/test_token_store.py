@@ -19,7 +19,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose
 from tests.support import rows_of
 from tests.support import settings as session_settings
 
-PIECES = [*" \n\ta1.'é<  　\u0085\x1c\x00", "  ", "'s", " the", "<|endoftext|>", "中"]
+PIECES = [*" \n\ta1.,'éí<|  　\u0085\x1c\x00", "  ", "'s", " the", "<|endoftext|>", "中"]
 
 
 @pytest.fixture(scope="module")
