@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sendledger.sources.scratch import materialize
+
 ROWS_PER_SALT = 2_000
 MAX_SALTS = 8_192
 MAX_HOT_KEYS = 2_000
@@ -17,12 +19,14 @@ def join_lookup(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
+    rows_per_key: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
     The table is broadcast only if its size is under the session's threshold. Beyond that,
     the most frequent keys of ``rows`` are salted with a hash of the ``spread_by`` columns,
     which should tell the rows of a key apart. ``how`` is an inner or a left join type.
+    If the table has a column of ``rows_per_key``, the rows needn't be read once more to count them.
     """
     keys = list(keys)
     if _under_broadcast_threshold(table):
@@ -30,7 +34,10 @@ def join_lookup(
 
     # Equal keys of different types, such as int and bigint, must hash alike on both sides.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot_keys = F.broadcast(_hot_keys(rows, key_hash))
+    if rows_per_key:
+        table = materialize(table)
+    counted = table.select(*keys, rows_per_key) if rows_per_key else rows.select(*keys, F.lit(1))
+    hot_keys = F.broadcast(_hot_keys(counted.toDF(*keys, "_rows"), key_hash))
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt_count(side: DataFrame) -> DataFrame:
@@ -45,15 +52,15 @@ def join_lookup(
     )
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+def _hot_keys(counted: DataFrame, key_hash: Column) -> DataFrame:
     """At most ``MAX_HOT_KEYS`` pairs of numbers: a key's hash and how many salts it gets.
 
     Any key left out holds less than one in ``MAX_HOT_KEYS`` of the rows and joins unsalted.
     """
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
     return (
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .count()
+        counted.groupBy(key_hash.alias("_key_hash"))
+        .agg(F.sum("_rows").alias("count"))
         .where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), "_key_hash")
         .limit(MAX_HOT_KEYS)

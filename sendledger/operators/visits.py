@@ -108,16 +108,15 @@ def with_visit_bounds(rows: DataFrame) -> DataFrame:
         F.least(*TIME_COLUMNS).alias("row_first"),
         F.greatest(*TIME_COLUMNS).alias("row_last"),
     )
-    per_address = (
-        bounds.where(F.col("email").isNotNull())
-        .groupBy("email")
-        .agg(
-            F.min("row_first").alias(FIRST_VISIT),
-            F.max("row_last").alias(LAST_VISIT),
-            F.count("*").alias(TOTAL_VISITS),
-        )
+    # Rows without an address match nothing, but are counted so that they get spread as well.
+    per_address = bounds.groupBy("email").agg(
+        F.min("row_first").alias(FIRST_VISIT),
+        F.max("row_last").alias(LAST_VISIT),
+        F.count("*").alias(TOTAL_VISITS),
+    )
+    joined = join_lookup(
+        bounds, per_address, ["email"], "left", spread_by=ROW_KEY, rows_per_key=TOTAL_VISITS
     )
-    joined = join_lookup(bounds, per_address, ["email"], "left", spread_by=ROW_KEY)
     return joined.select(*bounds.columns, FIRST_VISIT, LAST_VISIT, TOTAL_VISITS)
 
 

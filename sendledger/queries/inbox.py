@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sendledger.operators import deliveries, layout
 from sendledger.operators.parsing import index_reports
 from sendledger.operators.screening import address_errors, has_addresses
-from sendledger.plans import load, recovery
+from sendledger.plans import load, recovery, visitor_jobs
 from sendledger.plans.run import Run
 from sendledger.queries.defaults import RUN_STAMP, scratch_store
 from sendledger.schema import REPORT_COLUMNS, ROW_KEY, VISITOR_COLUMNS
@@ -90,9 +90,9 @@ def backfill_daily_runs(
     spark: SparkSession, data_dir: str, stamp: datetime = RUN_STAMP
 ) -> DataFrame:
     """The visitor table after each day's arrivals were loaded as that day's run."""
-    store = scratch_store(spark, data_dir)
-    load.backfill(store, _reports(spark, data_dir), Run("backfill", stamp))
-    return store.visitors.read().select(*VISITOR_COLUMNS, "runs_touched")
+    store, run = scratch_store(spark, data_dir), Run("backfill", stamp)
+    load.backfill(store, _reports(spark, data_dir), run)
+    return visitor_jobs.table_after(store, run).select(*VISITOR_COLUMNS, "runs_touched")
 
 
 def _reports(spark: SparkSession, data_dir: str) -> Inbox:

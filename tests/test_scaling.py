@@ -109,6 +109,10 @@ def test_streaks_shuffle_the_facts_once(plans_of):
     assert exchanges_of("id_estadistica", plans_of("unopened_streaks")) == 1
 
 
+def test_known_key_counts_spare_a_salted_join_its_own_scan(plans_of):
+    assert len(re.findall(r"Location: .*report_rows", plans_of("row_visit_bounds"))) == 2
+
+
 def test_households_are_joined_on_numbers_after_two_scans(plans_of):
     plans = plans_of("link_addresses_by_ip")
     assert len(re.findall(r"Location: .*estadistica", plans)) == 2

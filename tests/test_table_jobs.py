@@ -30,9 +30,9 @@ def test_an_upsert_keeps_ids_and_audit_times_right(store, rows, odd_dir):
     audit = ("email", "id_visitas", "created_at", "updated_at")
     before = {email: rest for email, *rest in rows_of(store.visitors.read(), *audit)}
     for _ in range(2):
-        visitor_jobs.upsert_rows(store, rows, RUN)
+        after = visitor_jobs.upsert_rows(store, rows, RUN)
 
-    after = store.visitors.read()
+    assert rows_of(after, *audit) == rows_of(store.visitors.read(), *audit)
     expected = run_sql(sql.statement("upserted_visitors"), odd_dir)
     assert_same_table(after.select(*VISITOR_COLUMNS, "outcome").toArrow(), expected)
     assert after.select("id_visitas").distinct().count() == len(expected)
