@@ -1,43 +1,46 @@
 """Turn texts into token ids with a byte-level BPE tokenizer, inside a task."""
 
+import codecs
+import string
+from array import array
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from sendledger.llm.arrays import binary_array, bounds_of, flat_bytes, list_array
+from sendledger.llm.arrays import binary_array, flat_bytes, list_array
 
-REMEMBERED_WORDS = 500_000
-LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 256
-_ID = np.dtype("<i4")
+REMEMBERED_WORDS = 400_000
+LONGEST_REMEMBERED = 14
+# In UTF-8, all white space beyond ASCII starts with one of these bytes.
+_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# From this byte on, characters are new enough for Unicode tables to disagree on them.
+_ASTRAL_LEAD = 0xF0
 
 
 class WordwiseEncoder:
     """Gives the ids that the tokenizer gives whole texts, but encodes each distinct word once.
 
-    A byte-level tokenizer never merges across a space that stands before a visible character,
-    so texts can be cut there.
+    A byte-level tokenizer never merges a letter with the punctuation after it, nor anything with
+    a space that stands before a visible character. So texts can be cut at those places.
     """
 
     def __init__(self, tokenizer_json: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         if not _splits_at_spaces(tokenizer):
             raise ValueError("The tokenizer must be byte-level and leave the text unchanged")
-        added = tokenizer.get_added_tokens_decoder()
-        sizes = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
-        sizes |= {token_id: len(token.content.encode()) for token_id, token in added.items()}
-        self._token_bytes = np.array([sizes.get(n, 0) for n in range(max(sizes) + 1)])
-        self._opens_word = np.arange(256) > ord(" ")
-        # In UTF-8, all white space beyond ASCII starts with one of these bytes.
-        self._opens_word[[0xC2, 0xE1, 0xE2, 0xE3]] = False
-        self._opens_word[[token.content.encode()[0] for token in added.values()]] = False
-        self._known: dict[bytes, bytes] = {}
+        added = tokenizer.get_added_tokens_decoder().values()
+        special = [token.content.encode() for token in added]
+        unsure = _WIDE_SPACE_LEADS + bytes(token[0] for token in special)
+        self._opens_word = (np.arange(256) > ord(" ")) & ~_is_among(unsure)
+        self._is_punctuation = _is_among(set(string.punctuation.encode()).difference(*special))
+        self._is_letter = _is_among(string.ascii_letters.encode())
+        self._packed_ids = _PackedIds(tokenizer)
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text, followed by ``end_id``."""
@@ -45,38 +48,17 @@ class WordwiseEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         is_cut[spaces] = self._opens_word[data[spaces + 1]]
+        marks = np.flatnonzero(self._is_punctuation[data])
+        is_cut[marks] = self._is_letter[data[marks - 1]]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
         words = binary_array(data, cuts).dictionary_encode()
-        packed = pa.array(self._packed_ids(words.dictionary), pa.large_binary())
-        ids, word_bounds = flat_bytes(packed.take(words.indices))
-        bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // _ID.itemsize
-        ended = np.insert(ids.view(_ID), bounds[1:], end_id)
-        return list_array(ended, bounds + np.arange(len(bounds)))
-
-    def _packed_ids(self, distinct: pa.Array) -> list[bytes]:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            new_words = [words[place] for place in places]
-            for place, word, ids in zip(places, new_words, self._tokenize(new_words)):
-                packed[place] = ids
-                if len(self._known) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED:
-                    self._known[word] = ids
-        return packed
-
-    def _tokenize(self, words: list[bytes]) -> list[bytes]:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [[word.decode() for word in words]], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, _ID)
-        word_bounds = bounds_of(np.fromiter(map(len, words), np.int64))
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds) * _ID.itemsize
-        content = ids.tobytes()
-        return [content[start:end] for start, end in pairwise(bounds.tolist())]
+        packed = list(map(self._packed_ids.__getitem__, np.asarray(words.dictionary)))
+        ids, word_bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
+        ids = ids.view(np.intc)
+        bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // ids.itemsize
+        return list_array(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
 
 @lru_cache(maxsize=1)
@@ -85,6 +67,36 @@ def encoder_for(tokenizer_json: str) -> WordwiseEncoder:
     return WordwiseEncoder(tokenizer_json)
 
 
+class _PackedIds(dict[bytes, bytes]):
+    """The ids of any word. A bounded number of short words, which recur most, are remembered."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        # The model spells a visible byte as itself, and the others with characters from 256 on.
+        characters = sorted(ByteLevel.alphabet())
+        stand_ins = (character for character in characters if ord(character) > 255)
+        self._spelling = "".join(
+            chr(byte) if chr(byte) in characters else next(stand_ins) for byte in range(256)
+        )
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text.removeprefix(" ").isalpha() and (text.isascii() or max(word) < _ASTRAL_LEAD):
+            # The tokenizer would not split this any further, so its model can take it at once.
+            spelt, _ = codecs.charmap_decode(word, "strict", self._spelling)
+            ids = [token.id for token in self._model.tokenize(spelt)]
+        else:
+            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        packed = array("i", ids).tobytes()
+        if len(word) <= LONGEST_REMEMBERED and len(self) < REMEMBERED_WORDS:
+            self[word] = packed
+        return packed
+
+
+def _is_among(values: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(values))
+
+
 def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
