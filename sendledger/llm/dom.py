@@ -29,6 +29,7 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _HIDDEN_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 
 
@@ -56,8 +57,8 @@ class Node:
 def parse_page(html: str) -> Node:
     """The tree of a page, without scripts, styles, controls and hidden elements."""
     builder = _TreeBuilder()
-    # The standard parser refuses unknown marked sections, which browsers take for comments.
-    builder.feed(html.replace("<![", "<! ["))
+    # The standard parser raises on these two, where browsers see a comment and a bad character.
+    builder.feed(_ENDLESS_REFERENCE.sub("&#0", html.replace("<![", "<! [")))
     return builder.finish()
 
 

@@ -14,7 +14,8 @@ from sendledger.sources.scratch import materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-MIN_PEERS = 50
+# Five documents per statistic is the usual least for a robust covariance.
+MIN_PEERS = 25
 KEEP_LEVEL = 0.999_999
 SYMBOLS = "[#*$%&|<>]"
 

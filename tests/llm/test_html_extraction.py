@@ -66,7 +66,7 @@ def test_copies_of_one_article_keep_it():
         ("<p>a <span hidden><span>x</span>y</span>b<button>z</button> c<style>p{}", "a b c"),
         ("<form><main><p>Inside a form</main></form>", "Inside a form"),
         ("<nav>Menu</nav><article></article>", ""),
-        ("1 < 2 <![odd]> </div> end", "1 < 2 end"),
+        (f"1 < 2 <![odd]> </div> &#{'9' * 5000}; end", "1 < 2 \N{REPLACEMENT CHARACTER} end"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
     ids=["references", "blocks", "hidden", "wrapped", "no article", "broken", "deep"],

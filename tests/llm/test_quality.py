@@ -65,7 +65,7 @@ def test_a_text_is_judged_by_its_own_language_and_source(spark):
     outliers += [(402, tabular(1), "en", "rare"), (403, tabular(2), None, None)]
     failing = [(500, None), (501, prose(0, 49)), (502, "to and fro " * 40)]
 
-    verdicts = judge_quality(documents(spark, kept + outliers + failing), min_peers=25)
+    verdicts = judge_quality(documents(spark, kept + outliers + failing))
 
     assert verdicts.count() == len(kept + outliers + failing)
     assert rows_of(verdicts.where("NOT kept"), "doc_id", "base_failed") == [
