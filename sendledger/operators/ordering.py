@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -44,19 +43,12 @@ def with_offsets(rows: DataFrame, order_by: Sequence[str], weight: Column) -> Da
     ranges = rows.repartitionByRange(*order_by)
     sliced = materialize(ranges.withColumn("slice_no", F.spark_partition_id()))
     # One total per shuffle partition, however large the table is.
-    totals = dict(sorted(sliced.groupBy("slice_no").agg(F.sum(weight)).collect()))
-    starts = pa.table(
-        {
-            "slice_no": pa.array(totals, pa.int32()),
-            "slice_start": pa.array([0, *accumulate(totals.values())][:-1], pa.int64()),
-        }
-    )
+    totals = dict(sliced.groupBy("slice_no").agg(F.sum(weight)).collect())
+    starts = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
+    literals = ", ".join(f"{start}L" for start in starts)
     within = or_zero(F.sum(weight).over(earlier_rows(["slice_no"], order_by)))
-    return (
-        sliced.join(F.broadcast(rows.sparkSession.createDataFrame(starts)), "slice_no")
-        .withColumn("offset", F.col("slice_start") + within)
-        .drop("slice_no", "slice_start")
-    )
+    offset = F.expr(f"array({literals})[slice_no]") + within
+    return sliced.withColumn("offset", offset).drop("slice_no")
 
 
 def with_consecutive_ids(
