@@ -41,13 +41,16 @@ def near_links(codes: DataFrame, max_distance: int, block_size: int = CODES_PER_
         )
     )
     pairs = _near_nodes(blocks.drop("codes"), blocks.count(), max_distance)
-    for side in ("left", "right"):
-        pairs = pairs.join(blocks.selectExpr(f"node AS {side}", f"codes AS {side}_codes"), side)
-    # A pair is few bytes for its work, so its partitions must not be coalesced by size.
+    # Every other pair is turned round, or the last blocks would host far more than the first.
+    ends = F.array("left", "right")
+    turn = F.pmod(F.hash("left", "right"), F.lit(2))
+    pairs = pairs.select(ends[turn].alias("left"), ends[1 - turn].alias("right"))
+    # A block is few bytes for its work, so these partitions must not be coalesced by size.
     tasks = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pairs.repartition(tasks, "left", "right").mapInArrow(
-        partial(_link_blocks, max_distance=max_distance), "a long, b long"
-    )
+    visiting = pairs.join(blocks.selectExpr("node AS left", "codes AS left_codes"), "left")
+    hosting = blocks.selectExpr("node AS right", "codes AS right_codes")
+    met = visiting.repartition(tasks, "right").join(hosting.repartition(tasks, "right"), "right")
+    return met.mapInArrow(partial(_link_blocks, max_distance=max_distance), "a long, b long")
 
 
 def _with_gray_rank(codes: DataFrame) -> DataFrame:
