@@ -29,6 +29,7 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_GENERATED_NAME = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _HIDDEN_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 
@@ -119,8 +120,7 @@ class _TreeBuilder(HTMLParser):
         if not muted:
             self._end_block()
         if not (muted or hidden) and len(self._open) < MAX_DEPTH:
-            names = _NAME.findall(" ".join(values.get(key, "") for key in ("class", "id", "role")))
-            node.children.append(Node(tag, frozenset(map(str.lower, names))))
+            node.children.append(Node(tag, _names_of(tag, values)))
             node = node.children[-1]
         self._push(_Open(tag, node, muted or hidden))
 
@@ -142,6 +142,13 @@ class _TreeBuilder(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
+def _names_of(tag: str, values: dict[str, str]) -> frozenset[str]:
+    # The id of a heading repeats its text and says nothing about its part in the page.
+    keys = ("class",) if tag in HEADINGS else ("class", "id", "role")
+    labels = _GENERATED_NAME.sub("", " ".join(values.get(key, "") for key in keys))
+    return frozenset(map(str.lower, _NAME.findall(labels)))
+
+
 def _compact(node: Node) -> Node:
     children: list[Node] = []
     for child in map(_compact, node.children):

@@ -85,24 +85,22 @@ class Wrapper:
     def __init__(self, pages: Sequence[Node]):
         self._page_count = len(pages)
         self._slots: dict[Node, Slot] = {}
-        root = Slot("body", frozenset())
+        self._root = Slot("body", frozenset())
         for page in pages:
-            self._absorb(root, page, match_trees(root, page))
+            self._absorb(self._root, page, match_trees(self._root, page))
         for page in pages:
             _drop_furniture(page, _prose_of(page))
             self._weigh(page)
 
     def article_of(self, page: Node) -> str:
         """The blocks of one of those pages that belong to its article, one per line."""
-        blocks = [
-            (leaf, block)
-            for part in self._article_nodes(page)
-            for leaf in _leaves(part)
-            for block in leaf.blocks
-        ]
-        varying = [block.text for leaf, block in blocks if not self._is_template(leaf, block)]
-        # If nothing in the article varies, the pages are copies of one article.
-        return "\n".join(varying or [block.text for _, block in blocks])
+        leaves = (leaf for part in self._article_nodes(page) for leaf in _leaves(part))
+        blocks = [(leaf, block) for leaf in leaves for block in leaf.blocks]
+        texts = [block.text for leaf, block in blocks if not self._is_template(leaf, block)]
+        if not texts and (_has(page, {"article"}) or not self._root.varying_prose):
+            # Nothing varies because the pages are copies of one article.
+            texts = [block.text for _, block in blocks]
+        return "\n".join(texts)
 
     def _absorb(self, slot: Slot, node: Node, alignment: Alignment) -> None:
         """Count the node's texts in its slot. Unmatched children get new slots, in their place."""

@@ -48,6 +48,11 @@ def test_constant_nodes_are_template_and_the_varying_slot_is_the_article():
     assert articles(*map(unmarked_page, pages)) == ["\n".join(blocks_of(page)) for page in pages]
 
 
+def test_a_page_of_nothing_but_template_has_no_article():
+    bare = f"<div><p>{prose('greeting', 200)}</p></div><div>{prose('imprint', 80)}</div>"
+    assert articles(*map(unmarked_page, range(8)), bare)[-1] == ""
+
+
 def test_a_paragraph_that_two_articles_share_stays():
     pages = [f"<article><p>Same start<p>End {n}<p class=note>Print</article>" for n in range(2)]
     assert articles(*pages) == ["Same start\nEnd 0", "Same start\nEnd 1"]
@@ -66,10 +71,11 @@ def test_copies_of_one_article_keep_it():
         ("<p>a <span hidden><span>x</span>y</span>b<button>z</button> c<style>p{}", "a b c"),
         ("<form><main><p>Inside a form</main></form>", "Inside a form"),
         ("<nav>Menu</nav><article></article>", ""),
+        ("<h2 id=related-work>a</h2><p class=css-1ad9f>b<p id=ad2>c", "a\nb"),
         (f"1 < 2 <![odd]> </div> &#{'9' * 5000}; end", "1 < 2 \N{REPLACEMENT CHARACTER} end"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=["references", "blocks", "hidden", "wrapped", "no article", "broken", "deep"],
+    ids=["references", "blocks", "hidden", "wrapped", "no article", "names", "broken", "deep"],
 )
 def test_a_single_page_is_read_by_its_own_structure(html, text):
     assert articles(html) == [text]
