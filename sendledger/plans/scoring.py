@@ -12,9 +12,9 @@ from sendledger.models.opens import score_opens
 from sendledger.models.unsubscribes import score_unsubscribes
 from sendledger.plans.run import Run
 from sendledger.schema import DECIMAL, INTEGER, TEXT, TIME, struct_of
+from sendledger.sources.conforming import conform
 from sendledger.sources.store import Store
 from sendledger.sources.table import Table
-from sendledger.sources.tables import conform
 
 log = logging.getLogger(__name__)
 

@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from sendledger.sources.conforming import empty_table
 from sendledger.sources.filesystem import literal_path, matching_paths, read_bytes, write_bytes
-from sendledger.sources.tables import empty_table
 
 STORED_FILE = "stored_file"
 UPSERTS_BEFORE_COMPACTION = 48
