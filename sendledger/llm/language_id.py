@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendledger.llm.arrays import flat_bytes, slices_by_weight, split_words, sums_between
@@ -134,16 +134,24 @@ def _lattices(
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
-    """Thin each language out to about twice the limit first, so that few rows are ranked."""
+    """The distinct documents of least hash in each language.
+
+    Languages are thinned out to about twice the limit, and only those hashes are ranked.
+    """
     language = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
-    size = F.get(F.lit(list(sizes.values())), "language")
-    place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
+    draw = F.xxhash64("doc_id", "text", "lang")
+    thinned = materialize(
+        labelled.select(language.alias("language"), draw.alias("draw"), "text").where(
+            F.pmod("draw", F.get(F.lit(list(sizes.values())), "language")) < 2 * limit
+        )
+    )
+    least = F.slice(F.sort_array(F.collect_set("draw")), 1, limit)
+    last_draws = thinned.groupBy("language").agg(F.array_max(least).alias("last_draw"))
     return (
-        labelled.withColumns({"language": language, "draw": F.xxhash64("doc_id", "text")})
-        .where(F.pmod("draw", size) < 2 * limit)
-        .withColumn("place", place)
-        .where(F.col("place") <= limit)
+        thinned.join(F.broadcast(last_draws), "language")
+        .where("draw <= last_draw")
         .repartition(labelled.sparkSession.sparkContext.defaultParallelism, "draw")
+        .dropDuplicates(["draw"])
         .select("language", "text")
     )
 
