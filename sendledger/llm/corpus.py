@@ -29,7 +29,8 @@ def words_of(text: Column) -> Column:
 def row_key(*columns: str) -> Column:
     """A key that leads a verdict back to its row, even if ``doc_id`` is null or repeated."""
     content = F.xxhash64(*(F.col(name).cast("string") for name in columns))
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content"))
+    # With the type that it has in Parquet, a join needs no cast and its shuffle can be used again.
+    return F.struct("doc_id", content).cast("struct<doc_id: long, content: long>")
 
 
 def with_row_key(docs: DataFrame, *columns: str) -> DataFrame:
