@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,8 @@ from sendledger.shipping import ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -48,11 +50,22 @@ def map_chunks(
 
     def work_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(work, in_chunks(batches, chunk_bytes))
+        pa.default_memory_pool().release_unused()
 
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work_through, schema)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and keep Arrow batches small unless the session has chosen their size.
+
+    The JVM and Python each hold a batch several times over, and rows of text are large.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name)

@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendledger.llm.arrays import bounds_of
-from sendledger.llm.corpus import map_chunks, texts_of
+from sendledger.llm.corpus import map_chunks, prepare_workers, texts_of
 from sendledger.llm.encoding import encoder_for
 from sendledger.operators.ordering import with_offsets
-from sendledger.shipping import ship_package
 from sendledger.sources.filesystem import literal_path
 from sendledger.sources.scratch import materialize
 
@@ -92,7 +91,7 @@ def token_manifest(tokens: DataFrame) -> DataFrame:
     The checksum is over little-endian 32-bit ids. Rows of one ``doc_id`` follow each other in the
     order of their checksums.
     """
-    ship_package(tokens.sparkSession)
+    prepare_workers(tokens.sparkSession)
     digests = tokens.mapInArrow(_checksums, "doc_id long, n_tokens long, ids_crc32 long")
     digests = materialize(digests.withColumn("copy", F.monotonically_increasing_id()))
     placed = with_offsets(digests, ["doc_id", "ids_crc32", "copy"], F.col("n_tokens"))
