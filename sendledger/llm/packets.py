@@ -13,11 +13,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from sendledger.llm.arrays import binary_array, bounds_of, flat_bytes, run_starts
 
-PACKETS = "place long, index binary, head binary, body binary"
+PACKETS = "place int, index binary, head binary, body binary"
 _ADDRESS = ("recipient", "sender", "topic")
 _PARTS = ("head", "body")
 
@@ -41,7 +41,16 @@ class Post:
         """The same messages in packets whose ``place`` is their recipient."""
         if self.places <= self.direct_up_to:
             return packets
-        return packets.groupBy("place").applyInArrow(_relay, PACKETS)
+        return self.by_place(packets).applyInArrow(_relay, PACKETS)
+
+    def by_place(self, rows: DataFrame) -> GroupedData:
+        """The rows in one group per ``place``."""
+        return self.dealt(rows).groupBy("place")
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """Deal the places to the tasks in turn. A hash would load the tasks unevenly."""
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartitionById(min(tasks, self.places), "place")
 
 
 def unpack(packets: pa.Table) -> pa.Table:
@@ -75,6 +84,6 @@ def _pack(messages: pa.Table, stops: np.ndarray) -> pa.Table:
     sizes = [np.diff(cuts) for _, cuts in parts.values()]
     index = np.column_stack([*(messages[name].to_numpy() for name in _ADDRESS), *sizes])
     return pa.table(
-        {"place": stops[bounds[:-1]], "index": compressed(index, bounds)}
+        {"place": stops[bounds[:-1]].astype(np.int32), "index": compressed(index, bounds)}
         | {name: compressed(data, cuts[bounds]) for name, (data, cuts) in parts.items()}
     )

@@ -68,18 +68,18 @@ def remove_repeats(docs: DataFrame, search: WindowSearch, sizing: Sizing) -> Dat
     steps = _Steps(search, sizing, post)
 
     # The exchanges of the texts and of the classes are written once and read by several stages.
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(post.places))
-    by_shard = texts.withColumn("place", shard).repartition("place").groupBy("place")
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(post.places)).cast("int")
+    by_shard = post.by_place(texts.withColumn("place", shard))
     counts = by_shard.applyInArrow(lambda docs: steps.count_anchors(docs), PACKETS)
-    by_bucket = post.deliver(counts).groupBy("place")
+    by_bucket = post.by_place(post.deliver(counts))
     classes = by_bucket.applyInArrow(lambda counts: steps.classify_anchors(counts), PACKETS)
-    classes = post.deliver(classes).repartition("place")
+    classes = post.dealt(post.deliver(classes))
     passages = by_shard.cogroup(classes.groupBy("place")).applyInArrow(
         lambda docs, answers: steps.send_passages(docs, answers), PACKETS
     )
-    by_bucket = post.deliver(passages).groupBy("place")
+    by_bucket = post.by_place(post.deliver(passages))
     verdicts = by_bucket.applyInArrow(lambda passages: steps.judge_passages(passages), PACKETS)
-    return by_shard.cogroup(classes.union(post.deliver(verdicts)).groupBy("place")).applyInArrow(
+    return by_shard.cogroup(post.by_place(classes.union(post.deliver(verdicts)))).applyInArrow(
         lambda docs, answers: steps.cut_repeats(docs, answers),
         "doc_id long, length long, spans array<struct<start: long, end: long>>, kept binary",
     )

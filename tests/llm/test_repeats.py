@@ -1,6 +1,7 @@
 """Suffix-array and Lempel-Ziv deduplication against a dictionary of all windows."""
 
 import random
+import re
 from collections import Counter
 from itertools import groupby, pairwise
 from os.path import commonprefix
@@ -79,6 +80,15 @@ def test_tables_without_any_window_lose_nothing(spark, remove):
     assert [row.spans for row in remove(short).collect()] == [[], []]
 
 
+def test_texts_are_shuffled_once(spark, rows, capsys):
+    result = remove_seen_bytes(documents(spark, rows[:9]))
+    result.collect()
+    result.explain()
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert len(re.findall(r"ReusedExchange \[doc_id#\w+, text#", final_plan)) == 2
+    assert final_plan.count("- Exchange ") == 5
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(b"\0aab\xff"), min_size=1, max_size=200), st.integers(1, 40))
 def test_two_stage_sorting_orders_all_suffixes(symbols, depth):
