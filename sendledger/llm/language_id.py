@@ -26,6 +26,7 @@ EM_STEPS = 3
 MIN_SCORE = 0.65
 # Each language lends this much of its probability to the others' pieces, and to all pieces alike.
 _POOLED_SHARE, _UNIFORM_SHARE = 0.01, 0.001
+_LETTER = r"\pL"
 _CHUNK_BYTES = 8 << 20
 _LATTICE_CELLS = 1 << 18
 
@@ -82,7 +83,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, with all their columns, whose language is known with at least ``min_score``."""
+    """The rows, with all their columns, whose language is known with at least ``min_score``.
+
+    A model that knows no language has no grounds to reject a text, unless it has no letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     others = {name: f"column_{place}" for place, name in enumerate(docs.columns) if name != "text"}
     judged = _with_predictions(docs.toDF(*map(others.get, docs.columns, docs.columns)), model)
     kept = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
@@ -116,7 +122,7 @@ def _predict(texts: pa.Array, model: LanguageModel) -> tuple[pa.Array, pa.Array]
     evidence += model.log_priors
     scores = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
     best = pa.array(model.languages).take(evidence.argmax(axis=1))
-    has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
+    has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False)
     return pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, scores, 0.0)
 
 

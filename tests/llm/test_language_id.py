@@ -75,8 +75,10 @@ def test_texts_without_letters_are_undetermined_and_dropped(spark, model):
 
 
 def test_without_labels_no_language_is_known(spark, model):
-    docs = documents(spark, [(1, "some text")])
-    assert rows_of(identify_languages(docs, language_model(docs))) == [(1, "und", 0.0)]
+    docs = documents(spark, [(1, "some text"), (2, "42")])
+    blank = language_model(docs)
+    assert rows_of(identify_languages(docs, blank)) == [(1, "und", 0.0), (2, "und", 0.0)]
+    assert rows_of(keep_identified(docs, blank), "doc_id") == [(1,)]
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 
