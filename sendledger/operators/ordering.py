@@ -14,6 +14,8 @@ LANES_PER_PARTITION = 16
 SAMPLED_SHARE = 0.001
 ROWS_UNSLICED = 100_000
 IDS_PER_SLICE = 1_000_000
+# The low bits of a monotonically increasing id count the rows of its task.
+_ROW_IN_TASK_MASK = 2**33 - 1
 
 
 def earlier_rows(partition_by: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
@@ -42,13 +44,29 @@ def with_offsets(rows: DataFrame, order_by: Sequence[str], weight: Column) -> Da
     # The cuts come from a sample, so they are fixed before they are used twice.
     ranges = rows.repartitionByRange(*order_by)
     sliced = materialize(ranges.withColumn("slice_no", F.spark_partition_id()))
+    within = or_zero(F.sum(weight).over(earlier_rows(["slice_no"], order_by)))
+    return sliced.withColumn("offset", _slice_start(sliced, weight) + within).drop("slice_no")
+
+
+def with_ranks(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Add ``offset``: the number of earlier rows. Tied rows follow each other in any order.
+
+    Rows are counted as they leave the sort, so they are shuffled once and need no window.
+    """
+    in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    within = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
+    places = {"slice_no": F.spark_partition_id(), "offset": within}
+    sliced = materialize(in_order.withColumns(places))
+    offset = _slice_start(sliced, F.lit(1)) + F.col("offset")
+    return sliced.withColumn("offset", offset).drop("slice_no")
+
+
+def _slice_start(sliced: DataFrame, weight: Column) -> Column:
     # One total per shuffle partition, however large the table is.
     totals = dict(sliced.groupBy("slice_no").agg(F.sum(weight)).collect())
     starts = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
     literals = ", ".join(f"{start}L" for start in starts)
-    within = or_zero(F.sum(weight).over(earlier_rows(["slice_no"], order_by)))
-    offset = F.expr(f"array({literals})[slice_no]") + within
-    return sliced.withColumn("offset", offset).drop("slice_no")
+    return F.expr(f"array({literals})[slice_no]")
 
 
 def with_consecutive_ids(

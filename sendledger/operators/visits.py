@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sendledger.functions.emails import address_key, is_valid_email
 from sendledger.functions.values import null_if_missing
 from sendledger.operators.joins import join_lookup
-from sendledger.operators.ordering import with_offsets
+from sendledger.operators.ordering import with_ranks
 from sendledger.schema import (
     FIRST_VISIT,
     LAST_VISIT,
@@ -24,7 +24,6 @@ from sendledger.schema import (
     VISIT_COUNTERS,
     YEAR_VISITS,
 )
-from sendledger.sources.scratch import materialize
 
 FILES_PER_STRETCH = 10_000
 
@@ -75,7 +74,7 @@ def replay_cumulative_load(rows: DataFrame, as_of: Column) -> DataFrame:
     next file. ``overcount`` is the excess over the true number of visits.
     """
     names = rows.select("file_name").distinct()
-    numbers = materialize(with_offsets(names, ["file_name"], F.lit(1)))
+    numbers = with_ranks(names, ["file_name"])
     file_count = numbers.count()
     per_file = summarise_visits(rows, as_of, by=["file_name"])
     stretches = join_lookup(per_file, numbers, ["file_name"], spread_by=["email"]).select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sendledger.operators.components import connected_components
 from sendledger.operators.joins import join_lookup
-from sendledger.operators.ordering import with_offsets, with_unique_ids
+from sendledger.operators.ordering import with_offsets, with_ranks, with_unique_ids
 from sendledger.queries.catalog import QUERIES
 from tests.support import rows_of
 
@@ -51,6 +51,15 @@ def test_offsets_run_across_slices(spark):
     ]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_ranks_run_across_slices_and_ties_without_a_second_shuffle(spark, capsys):
+    shuffled = spark.range(500).orderBy(F.xxhash64("id")).selectExpr("id div 3 AS key")
+    ranked = with_ranks(shuffled, ["key"])
+    assert "Exchange" not in physical_plan(ranked, capsys)
+    assert rows_of(ranked) == [(n // 3, n) for n in range(500)]
+    assert with_ranks(shuffled.limit(0), ["key"]).isEmpty()
+
+
 def test_unique_ids_are_distinct_close_and_repeatable(spark):
     rows = spark.range(20_000)
     numbered = rows_of(with_unique_ids(rows, "new_id", 2**40, ["id"]))
