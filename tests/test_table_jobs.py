@@ -1,6 +1,7 @@
 """What the jobs on stored tables write besides their results, and that retries change nothing."""
 
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
@@ -10,7 +11,7 @@ from sendledger.queries import sql
 from sendledger.queries.defaults import RUN_STAMP
 from sendledger.schema import ERRORS, FACTS, VISITOR_COLUMNS
 from sendledger.sources.store import Store, read_table
-from tests.support import assert_same_table, rows_of, run_sql
+from tests.support import assert_same_table, fail_on_write, rows_of, run_sql
 
 RUN = Run("job", RUN_STAMP + timedelta(hours=1))
 NEXT_RUN = Run("job", RUN_STAMP + timedelta(days=1))
@@ -82,6 +83,37 @@ def test_merging_again_adds_no_row(store, rows):
     assert rows_of(fact_jobs.merge_rows(store, rows, NEXT_RUN), "id_estadistica") == ids
 
 
+def test_rolling_back_a_merge_restores_the_facts_that_it_updated(store, rows):
+    before = store.facts.read().toArrow()
+    with fail_on_write("bitacora"):
+        fact_jobs.load_rows(store, rows, RUN, merge=True)
+    assert (None, RUN.stamp) in rows_of(store.facts.read(), "run_id", "updated_at")
+
+    for job in ("rollback", "again"):
+        rollback.roll_back(store, Run(job, NEXT_RUN.stamp), only=[RUN.id])
+        assert_same_table(store.facts.read().toArrow(), before)
+
+
+def test_no_job_builds_on_a_failed_run_until_its_rollback_is_complete(store, rows):
+    jobs = [
+        partial(fact_jobs.load_rows, store, rows, NEXT_RUN, merge=True),
+        partial(fact_jobs.remove_copies, store, NEXT_RUN),
+        partial(visitor_jobs.rebuild, store, store.facts.read(), NEXT_RUN),
+    ]
+    roll_back = partial(rollback.roll_back, store, Run("rollback", RUN.stamp), only=[RUN.id])
+    with fail_on_write("visitante"):
+        fact_jobs.load_rows(store, rows, RUN)
+    with fail_on_write("estadistica"):
+        roll_back()
+    for job in jobs:
+        with pytest.raises(ValueError, match=f"{RUN.id} has not finished"):
+            job()
+
+    roll_back()
+
+    assert fact_jobs.remove_copies(store, NEXT_RUN).where("run_id IS NOT NULL").isEmpty()
+
+
 def test_a_second_pass_finds_no_copies(store):
     before = store.facts.read()
     removed = [count for (count,) in rows_of(fact_jobs.remove_copies(store, RUN), "copies_removed")]
