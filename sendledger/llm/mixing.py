@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sendledger.functions.values import or_zero
 from sendledger.llm.corpus import row_key, with_row_key, words_of
 from sendledger.operators.joins import join_lookup
-from sendledger.operators.ordering import with_offsets
+from sendledger.operators.ordering import earlier_rows, with_offsets
 from sendledger.sources.scratch import materialize
 
 RELATIVE_TOLERANCE = 1e-6
@@ -48,14 +49,15 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, volume: float, max_copies: in
 
     The sources share ``volume`` times all words by their ``weights``. None gets more than
     ``max_copies`` times its ``source_size``; the excess goes to the others, again by weight.
-    A source's copies miss its ``target`` by at most half its longest document. A source without
-    a weight has a target of 0. A document without words gets no copy. Repeated rows each count,
-    ties are settled by a hash, so reruns agree, and an empty table gives an empty plan.
+    Copies are a row's ``rate`` rounded up or down. They miss the source's ``target`` by half of one
+    of its short documents or, if it has too few of those, by at most half its longest. A source
+    without a weight has a target of 0. A document without words gets no copy. Repeated rows each
+    count, ties are settled by a hash, so reruns agree, and an empty table gives an empty plan.
     """
     # Rates depend on source and size alone, so all iterations run on this histogram.
     cells = materialize(sizes.groupBy("origin", "size").agg(F.count("*").alias("docs")))
     tilts = _solve_tilts(cells, _share_out(cells, weights, volume, max_copies), max_copies)
-    quotas = materialize(_round_to_copies(cells, tilts, max_copies))
+    quotas = materialize(_close_gaps(_round_to_copies(cells, tilts, max_copies)))
 
     drawn = sizes.withColumn("draw", F.xxhash64("row_key"))
     ranked = with_offsets(drawn, ["origin", "size", "draw"], F.lit(1))
@@ -167,7 +169,8 @@ def _solve_tilts(cells: DataFrame, targets: DataFrame, cap: int) -> DataFrame:
 def _round_to_copies(cells: DataFrame, tilts: DataFrame, cap: int) -> DataFrame:
     """Give each cell a whole ``quota`` of copies, by systematic rounding from long to short.
 
-    Of several starting phases, each source takes the one that comes closest to its target.
+    Of several starting phases, each source keeps two: those that leave the least ``gap`` below
+    and above its target.
     """
     # A source has fewer distinct sizes than its longest document has words.
     long_to_short = Window.partitionBy("origin").orderBy(F.desc("size"))
@@ -179,20 +182,35 @@ def _round_to_copies(cells: DataFrame, tilts: DataFrame, cap: int) -> DataFrame:
     )
     quota = F.floor(F.col("after") + F.col("phase")) - F.floor(F.col("before") + F.col("phase"))
     phases = F.lit([n / _ROUNDING_PHASES for n in range(1, _ROUNDING_PHASES)])
-    best = (
+    closest = (
         rated.withColumn("phase", F.explode(phases))
         .groupBy("origin", "phase")
-        .agg(F.abs(F.sum(quota * F.col("size")) - F.max("target")).alias("miss"))
-        .groupBy("origin")
-        .agg(F.min(F.struct("miss", "phase"))["phase"].alias("phase"))
+        .agg((F.max("target") - F.sum(quota * F.col("size"))).alias("gap"))
+        .groupBy("origin", F.col("gap") > 0)
+        .agg(F.min(F.struct(F.abs("gap"), "phase", "gap")).alias("closest"))
+        .select("origin", "closest.phase", "closest.gap")
     )
     # Sums in another order change the last bits of a rate, which a rerun should not show.
-    return rated.join(best, "origin").select(
-        "origin",
-        "size",
-        "docs",
-        "source_size",
-        "target",
-        F.round("rate", 6).alias("rate"),
-        quota.alias("quota"),
+    rounded = {"quota": quota, "rate": F.round("rate", 6)}
+    return rated.join(closest, "origin").withColumns(rounded).drop("tilt", "before", "after")
+
+
+def _close_gaps(roundings: DataFrame) -> DataFrame:
+    """Round the shortest documents the other way, and keep the phase that then comes closest.
+
+    Usually only one of them has room: the short documents of a shrinking source are nearly all
+    taken already, and those of a growing one nearly all taken just once.
+    """
+    size, gap, quota, attempt = F.col("size"), F.col("gap"), F.col("quota"), ["origin", "phase"]
+    fewest, most = F.floor("rate") * F.col("docs"), F.ceil("rate") * F.col("docs")
+    room = F.greatest(F.when(gap > 0, most - quota).otherwise(quota - fewest), F.lit(0))
+    left = F.abs(gap) - or_zero(F.sum(room * size).over(earlier_rows(attempt, ["size"])))
+    turned = F.least(F.greatest(F.round(F.try_divide(left, size)), F.lit(0)), room)
+    taken = F.sum(quota * size).over(Window.partitionBy(*attempt))
+    return (
+        roundings.withColumn("quota", quota + (F.signum(gap) * turned).cast("long"))
+        .withColumn("miss", F.abs(F.col("target") - taken))
+        .withColumn("place", F.rank().over(Window.partitionBy("origin").orderBy("miss", "phase")))
+        .where("place = 1")
+        .drop("phase", "gap", "miss", "place")
     )

@@ -39,6 +39,20 @@ def test_sources_get_their_targets_within_the_cap(plan):
     assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 2 for row in rows)
 
 
+def test_short_documents_make_up_for_the_rounding_of_long_ones(spark):
+    sizes = [*range(1, 21)] * 30 + [1500, 2300, 3100]
+    texts = [("w " * size, None, source) for source in "abcd" for size in sizes]
+    docs = documents(spark, [(n, *row) for n, row in enumerate(texts)])
+    weights = spark.createDataFrame(zip("abcd", [70, 93, 111, 126]), ["source", "weight"])
+
+    plan = plan_mix(document_sizes(docs), weights, volume=1.0, max_copies=2).collect()
+
+    for source in "abcd":
+        own = [row for row in plan if row.source == source]
+        assert abs(sum(row.copies * row.size for row in own) - own[0].target) <= 10
+    assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) for row in plan)
+
+
 def test_rates_are_an_exponential_tilt_of_the_size(plan):
     for source in ("a", "é"):
         rates = dict(rows_of(plan.where(plan.source == source), "size", "rate"))
