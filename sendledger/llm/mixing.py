@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sendledger.functions.values import or_zero
 from sendledger.llm.corpus import row_key, with_row_key, words_of
 from sendledger.operators.joins import join_lookup
-from sendledger.operators.ordering import earlier_rows, with_offsets
+from sendledger.operators.ordering import earlier_rows, with_ranks
 from sendledger.sources.scratch import materialize
 
 RELATIVE_TOLERANCE = 1e-6
@@ -39,7 +39,7 @@ def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` per ``source``: the cycle, repeated over the sources by name, null last."""
     sources = sizes.select("origin.source").distinct().withColumn("last", F.isnull("source"))
     place = F.col("offset") % len(cycle)
-    return with_offsets(sources, ["last", "source"], F.lit(1)).select(
+    return with_ranks(sources, ["last", "source"]).select(
         "source", F.get(F.lit(list(cycle)), place.cast("int")).alias("weight")
     )
 
@@ -60,7 +60,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, volume: float, max_copies: in
     quotas = materialize(_close_gaps(_round_to_copies(cells, tilts, max_copies)))
 
     drawn = sizes.withColumn("draw", F.xxhash64("row_key"))
-    ranked = with_offsets(drawn, ["origin", "size", "draw"], F.lit(1))
+    ranked = with_ranks(drawn, ["origin", "size", "draw"])
     # The documents of a cell have consecutive ranks, so each remainder occurs exactly once.
     copies = _even_share(F.col("quota"), F.col("docs"), F.col("offset") % F.col("docs"))
     return join_lookup(ranked, quotas, ["origin", "size"], spread_by=["offset"]).select(
