@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendledger.operators.components import least_connected
-from sendledger.operators.ordering import with_offsets
+from sendledger.operators.ordering import with_ranks
 from sendledger.shipping import ship_package
 from sendledger.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ _PAIRS_PER_STEP = 1 << 15
 def near_links(codes: DataFrame, max_distance: int, block_size: int = CODES_PER_BLOCK) -> DataFrame:
     """Edges ``(a, b)`` that connect the distinct ``code`` values as all near pairs would."""
     ship_package(codes.sparkSession)
-    ranked = with_offsets(_with_gray_rank(codes), ["gray_rank"], F.lit(1))
+    ranked = with_ranks(_with_gray_rank(codes), ["gray_rank"])
     blocks = materialize(
         ranked.groupBy(F.floor(F.col("offset") / block_size).alias("node")).agg(
             F.bit_and("code").alias("all_set"),
