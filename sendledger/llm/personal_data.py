@@ -13,6 +13,7 @@ from typing import NamedTuple
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sendledger.llm import anchor_parsers as parsers
 from sendledger.llm.corpus import map_chunks, texts_of
@@ -74,16 +75,19 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """Per row: ``doc_id`` and its ``text`` with a tag such as ``<EMAIL>`` for each span.
+    """The rows, with all their columns, and in ``text`` a tag such as ``<EMAIL>`` for each span.
 
     Overlapping spans share the tag of the first. A null text stays null.
     """
 
     def mask(chunk: pa.RecordBatch) -> pa.RecordBatch:
         texts = [text and _masked(text) for text in chunk["text"].to_pylist()]
-        return pa.record_batch({"doc_id": chunk["doc_id"], "text": pa.array(texts, pa.string())})
+        return pa.record_batch({"row": chunk["row"], "text": pa.array(texts, pa.string())})
 
-    return map_chunks(texts_of(docs), mask, "doc_id long, text string")
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    rows = docs.select(others, F.col("text").cast("string"))
+    masked = F.col("row").withField("text", F.col("text")).alias("row")
+    return map_chunks(rows, mask, rows.schema).select(masked).select("row.*")
 
 
 def spans_in(text: str) -> list[Span]:

@@ -91,7 +91,11 @@ def test_odd_rows_pass_and_spans_are_masked(spark):
     leak = (None, "é a@b.example or +1 555 010 4477")
     docs = documents(spark, [leak, leak, *enumerate(ODD_TEXTS)])
     masked = [(None, "é <EMAIL> or <PHONE>")] * 2
-    assert rows_of(mask_personal_data(docs)) == [*masked, *enumerate(ODD_TEXTS)]
+    result = mask_personal_data(docs)
+    assert rows_of(result, "doc_id", "text") == [*masked, *enumerate(ODD_TEXTS)]
+    assert result.columns == docs.columns
+    assert rows_of(result.drop("text")) == rows_of(docs.drop("text"))
+    assert mask_personal_data(documents(spark, [])).isEmpty()
     assert find_personal_data(docs).where("size(spans) = 0").count() == len(ODD_TEXTS)
     assert find_personal_data(documents(spark, [])).isEmpty()
 
