@@ -145,3 +145,27 @@ def test_a_watched_folder_loads_every_report_once(spark, store, tmp_path):
     entries = rows_of(store.run_log.read(), "id_bitacora", "registers_founds", "registers_corrects")
     assert entries == [(1, 1, 1), (2, 2, 0), (3, 1, 1)]
     assert rows_of(store.visitors.read(), "visitas_totales") == [(1,), (1,), (3,)]
+
+
+def test_a_batch_of_small_reports_takes_few_tasks(spark, tmp_path):
+    files = {f"report_{number:03}.txt": f"{number}" for number in range(400)}
+    session, tracker, lines = spark.newSession(), spark.sparkContext.statusTracker(), []
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    before = session.conf.getAll
+
+    def take(batch, _):
+        lines.extend(rows_of(batch.selectExpr("file_name", "line_text", "spark_partition_id()")))
+
+    writer = drop(session, tmp_path / "in", files).read_stream().writeStream.foreachBatch(take)
+    query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    try:
+        query.processAllAvailable()
+        assert [active.id for active in session.streams.active] == [query.id]
+    finally:
+        query.stop()
+
+    assert [(name, text) for name, text, _ in lines] == list(files.items())
+    assert {task for *_, task in lines} == {0, 1}
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    assert sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) < 200
+    assert session.conf.getAll == before
