@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sendledger.functions.delimited import join_fields, split_fields
 from sendledger.functions.emails import email_fault
-from sendledger.functions.times import parse_report_time
+from sendledger.functions.times import is_plain_report_time, parse_report_time
 from sendledger.functions.values import Kind, kind_of
 
 FEW_LARGE_EXAMPLES = settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -56,6 +56,18 @@ def test_malformed_times_become_null(spark):
     assert_cases(spark, parse_report_time, dict.fromkeys(texts))
 
 
+def test_only_times_that_parse_are_valid_on_sight(spark):
+    days = [f"{day:02}/{month:02}" for day in range(40) for month in range(20)]
+    texts = [f"{day}/{year} 10:00" for day in days for year in ("0000", "1582", "2023")]
+    texts += [f"10/03/2024 {hour:02}:{minute:02}" for hour in range(30) for minute in range(70)]
+    texts += ["10/03/2024 10:00\n", " 10/03/2024 10:00", "10/03/2024 10:00:00"]
+
+    parses = [moment is not None for moment in applied(spark, parse_report_time, texts)]
+
+    assert applied(spark, is_plain_report_time, texts) == parses
+    assert sum(parses) == 2 * 365 + 24 * 60
+
+
 @FEW_LARGE_EXAMPLES
 @given(moments=st.lists(st.datetimes(), min_size=40, max_size=40))
 def test_every_minute_parses_padded_or_not(spark, moments):
