@@ -169,3 +169,16 @@ def test_a_batch_of_small_reports_takes_few_tasks(spark, tmp_path):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
     assert sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) < 200
     assert session.conf.getAll == before
+
+
+def test_a_folder_streams_in_a_session_with_application_settings_of_its_own(spark, tmp_path):
+    session, guard = spark.newSession(), "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
+    session.conf.set(guard, "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "scratch"))
+    session.conf.unset(guard)
+
+    lines = drop(session, tmp_path / "in", {"report_1.txt": "1"}).read_stream()
+    writer = lines.writeStream.format("memory").queryName("lines").trigger(availableNow=True)
+    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+
+    assert rows_of(session.table("lines"), "file_name", "line_text") == [("report_1.txt", "1")]
